@@ -162,3 +162,35 @@ def colour_demand_vs_stock(requests: DataFrame, catalog_latest: DataFrame, facts
         F.coalesce("n_products", F.lit(0)).cast("bigint").alias("n_products"),
         F.coalesce("n_oos", F.lit(0)).cast("bigint").alias("n_oos"),
     )
+
+
+def answer_requests(request_vectors: DataFrame, index: DataFrame, details: DataFrame, k: int = 3,
+                    info: str = "all") -> DataFrame:
+    """One response per request: ranked image names, payloads and product details as JSON.
+
+    ``info="all"`` gives one details entry per hit (null when the product has no
+    history); ``info="last"`` keeps only the entry of the last hit, the shape older
+    clients expect. Requests that could not be embedded get ``error`` and no response.
+    """
+    hits = search_paths(request_vectors, index, k)
+    with_payload = hits.join(index.select("path", "image_b64"), "path", "left")
+    info_cols = [c for c in details.columns if c != "ProductId"]
+    det = details.select("ProductId", F.struct(*info_cols).alias("info"))
+    enriched = with_payload.withColumn("ProductId", product_id_from_name(image_name("path"))).join(det, "ProductId", "left")
+    per_req = enriched.groupBy("request_id").agg(
+        F.array_sort(F.collect_list(F.struct("hit_rank", image_name("path").alias("name"), "image_b64", "info"))).alias("h")
+    )
+    infos = F.col("h.info") if info == "all" else F.slice(F.col("h.info"), -1, 1)
+    answered = per_req.select("request_id", F.col("h.name").alias("images"), F.col("h.image_b64").alias("bs64_images"), infos.alias("info"))
+    base = request_vectors.select("request_id", "error")
+    out = base.join(answered, "request_id", "left")
+    empty = F.array().cast("array<string>")
+    images = F.when(F.col("error").isNull(), F.coalesce("images", empty))
+    payloads = F.when(F.col("error").isNull(), F.coalesce("bs64_images", empty))
+    body = F.struct(images.alias("images"), payloads.alias("bs64_images"), F.coalesce("info", F.array()).alias("info"))
+    return out.select(
+        "request_id",
+        images.alias("images"),
+        F.when(F.col("error").isNull(), F.to_json(body, {"ignoreNullFields": "false"})).alias("response_json"),
+        "error",
+    )

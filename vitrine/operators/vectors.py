@@ -258,49 +258,134 @@ def similar_images_top3(index: DataFrame, k: int = 3) -> DataFrame:
 
 # K-means -------------------------------------------------------------------------------------
 
-def _sq_dist(vec: Column, centre: list[float]) -> Column:
-    c = F.array(*[F.lit(float(x)) for x in centre])
-    return F.aggregate(
-        F.zip_with(vec, c, lambda a, b: (a.cast("double") - b) * (a.cast("double") - b)),
-        F.lit(0.0).cast("double"),
-        lambda acc, x: acc + x,
-    )
+def _assigner(centres: np.ndarray):
+    """pandas UDF: nearest centre (squared Euclidean, ties to the lower index) and that distance."""
+    from pyspark.sql.functions import pandas_udf
+
+    cm = np.asarray(centres, dtype=np.float64)
 
+    @pandas_udf(T.StructType([T.StructField("cluster", T.IntegerType()), T.StructField("d2", T.DoubleType())]))
+    def assign(vecs: pd.Series) -> pd.DataFrame:
+        if len(vecs) == 0:
+            return pd.DataFrame({"cluster": pd.Series([], dtype="int32"), "d2": pd.Series([], dtype=float)})
+        m = np.vstack([np.asarray(v, dtype=np.float64) for v in vecs])
+        d = ((m[:, None, :] - cm[None, :, :]) ** 2).sum(axis=2)
+        best = np.argmin(d, axis=1)
+        return pd.DataFrame({"cluster": best.astype("int32"), "d2": d[np.arange(len(best)), best]})
 
-def _assign(vecs: DataFrame, centres: list[list[float]]) -> DataFrame:
-    d = F.array(*[F.struct(_sq_dist(F.col("vec"), c).alias("d"), F.lit(i).alias("i")) for i, c in enumerate(centres)])
-    best = F.array_min(d)
-    return vecs.withColumn("best", best).select("id", "vec", F.col("best.i").alias("cluster"), F.col("best.d").alias("d2"))
+    return assign
 
 
-def kmeans(points: DataFrame, k: int = 16, max_rounds: int = 50) -> DataFrame:
+def kmeans(points: DataFrame, k: int = 16, max_rounds: int = 50, init: np.ndarray | None = None) -> DataFrame:
     """Lloyd's k-means: (id, cluster, distance) for points (id, vec).
 
-    Starting centres are the vectors of the ``k`` smallest ids; each round assigns
-    every point to its nearest centre (squared Euclidean, ties to the lower cluster),
-    then moves each centre to the mean of its members (an empty cluster keeps its
-    centre). Stops when no assignment changes, or after ``max_rounds`` rounds. Only the
-    ``k`` centres travel through the driver; points stay distributed and are
-    checkpointed each round.
+    Starting centres are the vectors of the ``k`` smallest ids (or ``init``); each round
+    assigns every point to its nearest centre (squared Euclidean, ties to the lower
+    cluster) and moves each centre to the mean of its members (an empty cluster keeps
+    its centre). Stops when no assignment changes, or after ``max_rounds`` rounds. Only
+    the ``k`` centres travel through the driver; one aggregation per round yields the
+    new centres and the number of changed assignments, and the assignments are
+    checkpointed to keep the lineage short.
     """
-    seeds = points.orderBy("id").limit(k).select("vec").collect()
-    centres = [[float(x) for x in r.vec] for r in seeds]
-    if not centres:
+    if init is None:
+        seeds = points.orderBy("id").limit(k).select("vec").collect()
+        centres = np.array([[float(x) for x in r.vec] for r in seeds], dtype=np.float64)
+    else:
+        centres = np.asarray(init, dtype=np.float64)
+    if len(centres) == 0:
         return points.select("id", F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("double").alias("distance"))
-    dim = len(centres[0])
-    assigned = _assign(points, centres).checkpoint()
+    dim = centres.shape[1]
+    current = points.select("id", "vec", F.lit(-1).alias("cluster"), F.lit(None).cast("double").alias("d2"))
     for _ in range(max_rounds):
-        sums = assigned.groupBy("cluster").agg(
+        nxt = current.withColumn("a", _assigner(centres)(F.col("vec"))).select(
+            "id", "vec", F.col("a.cluster").alias("cluster"), F.col("a.d2").alias("d2"),
+            (F.col("a.cluster") != F.col("cluster")).alias("moved"),
+        ).checkpoint()
+        stats = nxt.groupBy("cluster").agg(
             F.count(F.lit(1)).alias("n"),
+            F.count(F.when(F.col("moved"), 1)).alias("moved"),
             *[F.sum(F.col("vec")[j].cast("double")).alias(f"s{j}") for j in range(dim)],
         ).collect()
-        for r in sums:
-            centres[r.cluster] = [r[f"s{j}"] / r.n for j in range(dim)]
-        nxt = _assign(points, centres).checkpoint()
-        changed = (
-            nxt.alias("n").join(assigned.alias("o"), "id").where(F.col("n.cluster") != F.col("o.cluster")).limit(1).count()
-        )
-        assigned = nxt
-        if changed == 0:
+        current = nxt.drop("moved")
+        moved = sum(r.moved for r in stats)
+        if moved == 0:
             break
-    return assigned.select("id", F.col("cluster").cast("int").alias("cluster"), F.sqrt("d2").alias("distance"))
+        for r in stats:
+            centres[r.cluster] = [r[f"s{j}"] / r.n for j in range(dim)]
+    return current.select("id", F.col("cluster").cast("int").alias("cluster"), F.sqrt("d2").alias("distance"))
+
+
+# Approximate neighbours (inverted file) -------------------------------------------------------
+
+def _unit_vec(vec: Column) -> Column:
+    n = F.sqrt(F.aggregate(vec, F.lit(0.0).cast("double"), lambda acc, x: acc + x.cast("double") * x.cast("double")))
+    return F.when(n > 0, F.transform(vec, lambda x: x.cast("double") / n)).otherwise(F.transform(vec, lambda x: x.cast("double") * 0))
+
+
+def approx_top_k(items: DataFrame, k: int, n_cells: int | None = None, n_probe: int = 4, block: int = 16384,
+                 exclude_self: bool = True, kmeans_rounds: int = 4) -> DataFrame:
+    """Approximate cosine top ``k`` of every item among the others (inverted-file search).
+
+    Unit vectors are clustered into about sqrt(n) cells by k-means (the coarse
+    quantizer, whose centres are the only thing collected). Every item lives in its
+    nearest cell and, as a query, probes its ``n_probe`` nearest cells, so it is scored
+    against a fraction ``n_probe / n_cells`` of the index instead of all of it. Cells are
+    split into sub-blocks of at most ``block`` items, so a crowded cell never becomes one
+    oversized group. Scores are exact cosines; only the candidate set is approximate.
+    """
+    pts = items.select(F.col("hid").alias("id"), _unit_vec(F.col("vec")).alias("vec")).checkpoint()
+    n = pts.count()
+    if n == 0:
+        return items.sparkSession.createDataFrame([], "qid string, hit_rank int, hid string, score double")
+    cells = n_cells or max(1, min(4096, int(round(math.sqrt(n)))))
+    # Seed the quantizer with a hash-spread sample of items, then refine it a few rounds.
+    seeds = pts.orderBy(F.xxhash64("id"), "id").limit(cells).select("vec").collect()
+    init = np.array([[float(x) for x in r.vec] for r in seeds], dtype=np.float64)
+    clusters = kmeans(pts, len(init), kmeans_rounds, init=init)
+    dim = init.shape[1]
+    centres_df = clusters.join(pts, "id").groupBy("cluster").agg(
+        F.array(*[F.avg(F.col("vec")[j]) for j in range(dim)]).alias("c")
+    )
+    centres = {r.cluster: r.c for r in centres_df.collect()}
+    ids = sorted(centres)
+    cmat = np.array([centres[i] for i in ids], dtype=np.float64)
+    probe = min(n_probe, len(ids))
+
+    from pyspark.sql.functions import pandas_udf
+
+    @pandas_udf(T.ArrayType(T.IntegerType()))
+    def nearest_cells(vecs: pd.Series) -> pd.Series:
+        m = np.vstack([np.asarray(v, dtype=np.float64) for v in vecs]) if len(vecs) else np.zeros((0, cmat.shape[1]))
+        d = (m * m).sum(1)[:, None] - 2 * m @ cmat.T + (cmat * cmat).sum(1)[None, :]
+        order = np.argsort(d, axis=1, kind="stable")[:, :probe]
+        return pd.Series([[int(ids[j]) for j in row] for row in order])
+
+    placed = pts.withColumn("probe", nearest_cells("vec")).withColumn("cell", F.col("probe")[0]).checkpoint()
+    sizes = placed.groupBy("cell").agg(F.count(F.lit(1)).alias("size"))
+    subs = sizes.select("cell", F.greatest(F.lit(1), F.ceil(F.col("size") / block)).cast("int").alias("n_sub"))
+    home = placed.join(subs, "cell").select(
+        F.col("id").alias("hid"), F.col("vec").alias("hvec"), "cell",
+        F.pmod(F.xxhash64("id"), F.col("n_sub")).cast("int").alias("sub"),
+    )
+    queries = placed.select("id", "vec", F.explode("probe").alias("cell")).join(subs, "cell").select(
+        F.col("id").alias("qid"), F.col("vec").alias("qvec"), "cell",
+        F.explode(F.sequence(F.lit(0), F.col("n_sub") - 1)).alias("sub"),
+    )
+    kernel = _top_k_kernel(k, exclude_self)
+    local = (
+        queries.groupBy("cell", "sub")
+        .cogroup(home.groupBy("cell", "sub"))
+        .applyInPandas(lambda a, b: _EMPTY if len(a) == 0 or len(b) == 0 else kernel(_pair(a, "qid"), _pair(b, "hid")), HITS)
+    )
+    w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("hid").asc())
+    return local.withColumn("hit_rank", F.row_number().over(w)).where(F.col("hit_rank") <= k).select(
+        "qid", "hit_rank", "hid", "score"
+    )
+
+
+def approx_similar_images(index: DataFrame, k: int = 3, n_probe: int = 4) -> DataFrame:
+    items = index.select(F.col("Path").alias("hid"), F.col("embedding").alias("vec"))
+    hits = approx_top_k(items, k, n_probe=n_probe)
+    return hits.select(
+        F.col("qid").alias("Path"), F.col("hit_rank").cast("int"), F.col("hid").alias("neighbour"), F.round("score", 6).alias("score")
+    )

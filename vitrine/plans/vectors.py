@@ -91,6 +91,10 @@ SELECT Path, hit_rank, neighbour, round(score, 6) AS score FROM r WHERE hit_rank
 """
 
 
+def approx_similar_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.approx_similar_images(_index(spark, tables_dir))
+
+
 def near_duplicate_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.near_duplicate_images(_index(spark, tables_dir))
 
@@ -196,3 +200,45 @@ def product_search_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
 def colour_demand_vs_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     facts = dedupe_status_rows(read_table(spark, tables_dir, "product_status"))
     return srch.colour_demand_vs_stock(_requests(spark, tables_dir), _catalog_latest(spark, tables_dir), facts)
+
+
+def answer_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every request answered: route, embed, search, attach payloads and product details."""
+    from vitrine.plans.details import build_product_details
+
+    vectors, _, index = _raw_hits(spark, tables_dir)
+    details = build_product_details(read_table(spark, tables_dir, "fashion"), read_table(spark, tables_dir, "product_status"))
+    return srch.answer_requests(vectors, index, details)
+
+
+def similar_products(query_vectors: DataFrame, image_index: DataFrame, catalog: DataFrame, status: DataFrame,
+                     k: int = 3) -> DataFrame:
+    """For each query vector, the ``k`` most similar product images and their sales history.
+
+    ``query_vectors``: (query_id, query_embedding); ``image_index``: (path, embedding).
+    Hits keep null details when their product has no history (or a non-numeric name).
+    """
+    from vitrine.functions.columns import image_name, product_id_from_name
+    from vitrine.operators.stock import status_history
+
+    hits = ops.exact_top_k(
+        query_vectors.select(F.col("query_id").cast("string").alias("qid"), F.col("query_embedding").alias("vec")),
+        image_index.select(F.col("path").alias("hid"), F.col("embedding").alias("vec")),
+        k,
+    )
+    history = status_history(status).select(
+        "ProductId",
+        F.col("n_rows").alias("n_weeks"),
+        F.array_join(F.transform("units_sold", lambda u: u.cast("string")), ",").alias("units_sold"),
+    )
+    titles = latest_per_product(catalog).select("ProductId", "ProductTitle")
+    details = titles.join(history, "ProductId", "inner")
+    named = hits.select(
+        F.col("qid").cast("bigint").alias("query_id"),
+        F.col("hit_rank").cast("int").alias("hit_rank"),
+        image_name("hid").alias("image_name"),
+        F.round("score", 6).alias("score"),
+    ).withColumn("ProductId", product_id_from_name("image_name"))
+    return named.join(details, "ProductId", "left").select(
+        "query_id", "hit_rank", "image_name", "score", "ProductTitle", "n_weeks", "units_sold"
+    )
