@@ -89,9 +89,12 @@ class Hist64Encoder(Encoder):
         words = F.regexp_extract_all(F.lower(text), F.lit(r"([a-z]+)"), 1)
         lookup = F.create_map(*[x for k, v in HIST64_COLOUR_BINS.items() for x in (F.lit(k), F.lit(v))])
         bins = F.filter(F.transform(words, lambda w: F.element_at(lookup, w)), lambda b: b.isNotNull())
-        return F.transform(
-            F.sequence(F.lit(0), F.lit(63)),
-            lambda i: F.size(F.filter(bins, lambda b: b == i)).cast("float"),
+        zeros = F.array_repeat(F.lit(0.0).cast("float"), 64)
+        # Fold only over the colour words found (usually none or one), not over all 64 bins.
+        return F.aggregate(
+            bins,
+            zeros,
+            lambda acc, b: F.transform(acc, lambda x, j: F.when(j == b, x + F.lit(1.0).cast("float")).otherwise(x)),
         )
 
 

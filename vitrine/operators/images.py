@@ -22,6 +22,7 @@ from vitrine.functions.columns import (
     top_level_jpg,
 )
 from vitrine.jvm import DECODE_FN, ENCODE_JPEG_FN, ensure_codec
+from vitrine.storage import spread
 
 
 def with_plain_path(files: DataFrame) -> DataFrame:
@@ -96,7 +97,7 @@ def catalog_rows_missing_image(catalog: DataFrame, files: DataFrame, image_dir:
 def decode(files: DataFrame, content_col: str = "content") -> DataFrame:
     """Adds ``decoded``: struct(width, height, rgb, error) from the JVM codec."""
     ensure_codec(files.sparkSession)
-    return files.withColumn("decoded", F.call_function(DECODE_FN, F.col(content_col)))
+    return spread(files).withColumn("decoded", F.call_function(DECODE_FN, F.col(content_col)))
 
 
 def decode_image_files(files: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def predict_product_type(index: DataFrame, catalog_latest: DataFrame, model_path
     pipeline = Pipeline(
         stages=[
             Normalizer(inputCol="features_raw", outputCol="features", p=2.0),
-            LogisticRegression(family="multinomial", maxIter=200, regParam=1e-4, standardization=True),
+            LogisticRegression(family="multinomial", maxIter=60, regParam=1e-4, standardization=True),
             IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels),
         ]
     )
@@ -100,7 +100,7 @@ def forecast_next_week_sales(facts: DataFrame, model_path: str | None = None, mi
     feats = feats.fillna({"mean8": 0.0})
     assembler = VectorAssembler(inputCols=SALES_FEATURES, outputCol="features")
     train = feats.where(F.col("Week") < F.col("last_week"))
-    reg = LinearRegression(labelCol="units_sold", featuresCol="features", loss="huber", regParam=0.01, maxIter=100)
+    reg = LinearRegression(labelCol="units_sold", featuresCol="features", loss="huber", regParam=0.01, maxIter=40)
     model = Pipeline(stages=[assembler, reg]).fit(train)
     if model_path:
         model.write().overwrite().save(model_path)
@@ -157,7 +157,7 @@ def predict_stockout_next_week(facts: DataFrame, model_path: str | None = None,
     assembler = VectorAssembler(inputCols=STOCKOUT_FEATURES, outputCol="features")
     train = rows.where(~holdout(F.col("ProductId")))
     test = rows.where(holdout(F.col("ProductId")))
-    lr = LogisticRegression(labelCol="label", featuresCol="features", maxIter=100, regParam=1e-3)
+    lr = LogisticRegression(labelCol="label", featuresCol="features", maxIter=40, regParam=1e-3)
     model = Pipeline(stages=[assembler, lr]).fit(train.withColumn("label", F.col("label").cast("double")))
     if model_path:
         model.write().overwrite().save(model_path)

@@ -50,36 +50,27 @@ def embed_requests(requests: DataFrame, encoder: Encoder, threshold: int = IMAGE
 
     'none' for null text, 'image' for text longer than ``threshold`` characters (strict
     base64 of a picture), 'text' otherwise. A failed decode leaves the embedding null and
-    says why in ``error``.
+    says why in ``error``. One projection handles all three kinds, so the request log is
+    de-duplicated and scanned once.
     """
     ensure_codec(requests.sparkSession)
     reqs = first_deliveries(requests).select("request_id", "text")
     n = n_chars("text")
     modality = F.when(F.col("text").isNull(), "none").when(n > threshold, "image").otherwise("text")
-    reqs = reqs.withColumn("modality", modality)
-
-    images = reqs.where(F.col("modality") == "image").withColumn("bytes", decode_base64("text"))
-    images = images.withColumn(
-        "decoded", F.when(F.col("bytes").isNotNull(), F.call_function(DECODE_FN, F.col("bytes")))
-    )
-    img_err = F.when(F.col("bytes").isNull(), F.lit("invalid base64")).otherwise(F.col("decoded.error"))
-    images = images.withColumn("error", img_err)
-    ok_images = images.where(F.col("error").isNull()).select(
-        "request_id", "modality",
-        image_vectors(encoder, F.col("decoded.width"), F.col("decoded.height"), F.col("decoded.rgb")).alias("embedding"),
-        F.lit(None).cast("string").alias("error"),
-    )
-    bad_images = images.where(F.col("error").isNotNull()).select(
-        "request_id", "modality", F.lit(None).cast("array<float>").alias("embedding"), "error"
-    )
-    texts = reqs.where(F.col("modality") == "text").select(
-        "request_id", "modality", text_vectors(encoder, F.col("text")).alias("embedding"),
-        F.lit(None).cast("string").alias("error"),
-    )
-    nones = reqs.where(F.col("modality") == "none").select(
-        "request_id", "modality", F.lit(None).cast("array<float>").alias("embedding"), F.lit("null text").alias("error")
-    )
-    return ok_images.unionByName(bad_images).unionByName(texts).unionByName(nones)
+    staged = reqs.withColumn("modality", modality).withColumn(
+        "bytes", F.when(F.col("modality") == "image", decode_base64("text"))
+    ).withColumn("decoded", F.when(F.col("bytes").isNotNull(), F.call_function(DECODE_FN, F.col("bytes"))))
+    error = (
+        F.when(F.col("modality") == "none", F.lit("null text"))
+        .when((F.col("modality") == "image") & F.col("bytes").isNull(), F.lit("invalid base64"))
+        .when(F.col("modality") == "image", F.col("decoded.error"))
+    )
+    staged = staged.withColumn("error", error)
+    ok_image = (F.col("modality") == "image") & F.col("error").isNull()
+    rgb = F.when(ok_image, F.col("decoded.rgb"))
+    image_vec = image_vectors(encoder, F.col("decoded.width"), F.col("decoded.height"), rgb)
+    embedding = F.when(F.col("modality") == "text", text_vectors(encoder, F.col("text"))).when(ok_image, image_vec)
+    return staged.select("request_id", "modality", embedding.alias("embedding"), "error")
 
 
 def check_encoder(index: DataFrame, encoder_id: str) -> None:

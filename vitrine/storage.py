@@ -45,3 +45,16 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads CPU-heavy per-row work over the cluster when the input has too few partitions.
+
+    Large inputs already arrive in many splits and are left alone, so their bytes are
+    not shuffled; a small input in one or two splits (one small file) is spread across
+    the available cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
