@@ -157,7 +157,13 @@ def _blocks(n: int, rows_per_block: int) -> int:
 
 
 def _blocked(queries: DataFrame, items: DataFrame, kernel, q_block: int, i_block: int) -> DataFrame:
-    """Runs ``kernel`` over every (query block, item block) pair; see the module docstring."""
+    """Runs ``kernel`` over every (query block, item block) pair; see the module docstring.
+
+    Both inputs are checkpointed first, so sizing the blocks does not compute their
+    upstream plans a second time.
+    """
+    queries = queries.checkpoint()
+    items = items.checkpoint()
     nq = queries.count()
     ni = items.count()
     bq, bi = _blocks(nq, q_block), _blocks(ni, i_block)

@@ -242,3 +242,32 @@ def similar_products(query_vectors: DataFrame, image_index: DataFrame, catalog:
     return named.join(details, "ProductId", "left").select(
         "query_id", "hit_rank", "image_name", "score", "ProductTitle", "n_weeks", "units_sold"
     )
+
+
+COLOUR_DEMAND_VS_STOCK_SQL = """
+WITH colours AS (
+  SELECT unnest(['black', 'white', 'grey', 'red', 'green', 'blue', 'yellow', 'pink', 'orange', 'purple']) AS colour),
+reqs AS (
+  SELECT * FROM search_requests
+  QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at, text NULLS FIRST) = 1),
+words AS (
+  SELECT DISTINCT request_id, unnest(regexp_extract_all(lower(text), '[a-z]+')) AS colour
+  FROM reqs WHERE length(text) <= 512),
+demand AS (SELECT colour, count(DISTINCT request_id) AS n_requests FROM words GROUP BY colour),
+cat AS (
+  SELECT * FROM fashion
+  QUALIFY row_number() OVER (PARTITION BY ProductId ORDER BY ingested_at DESC, ProductTitle DESC NULLS LAST) = 1),
+facts AS (
+  SELECT * FROM product_status
+  QUALIFY row_number() OVER (PARTITION BY ProductId, Week
+            ORDER BY loaded_at DESC, units_sold DESC NULLS LAST, units_onhand DESC NULLS LAST,
+                     status DESC NULLS LAST, OOS DESC NULLS LAST) = 1),
+latest AS (SELECT ProductId, OOS FROM facts QUALIFY row_number() OVER (PARTITION BY ProductId ORDER BY Week DESC) = 1),
+pc AS (SELECT DISTINCT ProductId, unnest(regexp_extract_all(lower(Colour), '[a-z]+')) AS colour FROM cat),
+supply AS (
+  SELECT colour, count(*) AS n_products, count(*) FILTER (WHERE latest.OOS = 1) AS n_oos
+  FROM pc LEFT JOIN latest USING (ProductId) GROUP BY colour)
+SELECT colour, coalesce(n_requests, 0) AS n_requests, coalesce(n_products, 0) AS n_products,
+       coalesce(n_oos, 0) AS n_oos
+FROM colours LEFT JOIN demand USING (colour) LEFT JOIN supply USING (colour)
+"""
