@@ -166,3 +166,27 @@ def test_strict_base64_requests(spark):
     assert got[4].ok is False and got[4].n_bytes == 450
     if 1 in got:
         assert got[1].ok and (got[1].width, got[1].height) == (8, 8)
+
+
+def test_build_index_from_folder(spark, tmp_path):
+    folder = tmp_path / "all_images"
+    (folder / "thumbs").mkdir(parents=True)
+    red = jpeg_of(spark, 4, 4, bytes([224, 32, 32]) * 16)
+    blue = jpeg_of(spark, 2, 3, bytes([32, 32, 224]) * 6)
+    (folder / "1.jpg").write_bytes(red)
+    (folder / "2.jpg").write_bytes(blue)
+    (folder / "3.jpg").write_bytes(red[:40])          # truncated: quarantined
+    (folder / "4.JPG").write_bytes(red)                # wrong case: not listed
+    (folder / "thumbs" / "1.jpg").write_bytes(red)     # below the folder: not listed
+    (folder / "notes.txt").write_bytes(b"not an image")
+    # Made-up catalog rows for the test.
+    spark.createDataFrame(
+        [(i, f"{i}.jpg" if i != 4 else "4.JPG") for i in (1, 2, 3, 4, 5)], "ProductId long, Image string"
+    ).createOrReplaceTempView("test_catalog")
+    out = str(tmp_path / "index")
+    index = idx.build_index_from_folder(spark, str(folder), "test_catalog", Hist64Encoder(), out)
+    got = {r.path.rsplit("/", 1)[-1]: list(r.embedding) for r in index.collect()}
+    assert set(got) == {"1.jpg", "2.jpg"}
+    assert got["1.jpg"][48] == 16 and got["2.jpg"][3] == 6
+    quarantined = [r.path for r in spark.read.parquet(out + "_quarantine").collect()]
+    assert [p.rsplit("/", 1)[-1] for p in quarantined] == ["3.jpg"]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import catalog as ops
 from vitrine.sources.tables import read_table
-from vitrine.storage import write_table
+from vitrine.storage import scratch_dir, write_table
 
 
 def product_information(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,8 +54,16 @@ FROM fashion GROUP BY ProductId HAVING count(*) >= 2
 """
 
 
-def catalog_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.catalog_version_history(read_table(spark, tables_dir, "fashion"))
+def catalog_version_history(spark: SparkSession, tables_dir: str, history_path: str | None = None) -> DataFrame:
+    """Merges the catalog's ingested rows into a version history table and returns it.
+
+    Starting from an empty table, the merge closes each product's previous version as
+    newer ones arrive; running it again with rows already merged changes nothing.
+    """
+    history_path = history_path or scratch_dir(spark, "catalog-history")
+    empty = ops.catalog_version_history(spark.createDataFrame([], read_table(spark, tables_dir, "fashion").schema))
+    write_table(empty, history_path)
+    return catalog_history_merge(spark, history_path, read_table(spark, tables_dir, "fashion"))
 
 
 CATALOG_VERSION_HISTORY_SQL = """
@@ -72,7 +80,10 @@ WINDOW w AS (PARTITION BY ProductId ORDER BY ingested_at, ProductTitle NULLS FIR
 """
 
 
-def validate_catalog_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def validate_catalog_rows(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Validates every catalog row; valid rows go to a clean table, the rest to quarantine."""
+    output_dir = output_dir or scratch_dir(spark, "catalog-validation")
+    publish_validated_catalog(spark, tables_dir, f"{output_dir}/clean", f"{output_dir}/quarantine")
     checked = ops.validate_catalog_rows(read_table(spark, tables_dir, "fashion"))
     return checked.select("ProductId", "ingested_at", "valid", "reasons")
 

@@ -97,6 +97,26 @@ def build_index(
     return built
 
 
+def build_index_from_folder(
+    spark: SparkSession,
+    image_folder: str,
+    catalog_table: str,
+    encoder: Encoder,
+    output_path: str,
+    quarantine_path: str | None = None,
+) -> DataFrame:
+    """Batch entry point: image folder on storage, catalog table name, encoder and output.
+
+    The folder is listed with Spark's binaryFile source (recursively, so the listing
+    rules decide what is top level); paths are compared without their ``file:`` scheme.
+    """
+    from vitrine.sources.folders import read_binary_files
+
+    files = read_binary_files(spark, image_folder)
+    catalog = spark.table(catalog_table)
+    return build_index(spark, catalog, files, encoder, output_path, quarantine_path, image_folder.rstrip("/"))
+
+
 def read_index(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(INDEX_SCHEMA).parquet(path)
 

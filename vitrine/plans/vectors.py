@@ -38,7 +38,12 @@ idx AS (
 """
 
 
-def validate_stored_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def validate_stored_embeddings(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Checks every stored vector; usable rows go to the index table, the rest to quarantine."""
+    from vitrine.storage import scratch_dir
+
+    output_dir = output_dir or scratch_dir(spark, "embedding-validation")
+    publish_validated_embeddings(spark, tables_dir, f"{output_dir}/index", f"{output_dir}/quarantine")
     return ops.validate_stored_embeddings(_stored(spark, tables_dir))
 
 
