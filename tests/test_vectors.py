@@ -19,7 +19,7 @@ def brute_top_k(qs, items, k, exclude_self=False):
                 continue
             a, b = np.asarray(qv, float), np.asarray(hv, float)
             na, nb = np.linalg.norm(a), np.linalg.norm(b)
-            s = 0.0 if na == 0 or nb == 0 else float(a @ b / (na * nb))
+            s = 0.0 if na == 0 or nb == 0 else round(float(a @ b / (na * nb)), 12)
             scored.append((-s, hid))
         scored.sort()
         out[qid] = [(h, -s) for s, h in scored[:k]]
@@ -64,19 +64,29 @@ def test_blocked_plan_matches_single_block(spark):
     items = [(f"p{i:03d}", rng.normal(size=8).round(2).tolist()) for i in range(60)]
     qs = [(f"q{i:02d}", rng.normal(size=8).round(2).tolist()) for i in range(25)]
     want = brute_top_k(qs, items, 3)
-    # Tiny blocks force many (query block, item block) groups.
-    assert_hits_equal(run_top_k(spark, qs, items, 3, q_block=4, i_block=7), want)
+    # Tiny blocks force many (query block, item block) groups; no broadcast allowed.
+    assert_hits_equal(run_top_k(spark, qs, items, 3, q_block=4, i_block=7, broadcast_bytes=0), want)
+    # The default ships this small index to the executors instead.
     assert_hits_equal(run_top_k(spark, qs, items, 3), want)
 
 
 def test_self_exclusion_keeps_identical_vectors_of_other_ids(spark):
     items = [("a", [1.0, 2.0]), ("b", [1.0, 2.0]), ("c", [2.0, 1.0])]
-    got = run_top_k(spark, items, items, 2, exclude_self=True)
-    assert got["a"][0] == ("b", pytest.approx(1.0))
-    assert all(h != q for q, hits in got.items() for h, _ in hits)
+    for limit in (0, 1 << 20):
+        got = run_top_k(spark, items, items, 2, exclude_self=True, broadcast_bytes=limit)
+        assert got["a"][0] == ("b", pytest.approx(1.0))
+        assert all(h != q for q, hits in got.items() for h, _ in hits)
 
 
-@settings(max_examples=8, deadline=None)
+def test_many_ties_beyond_k_resolve_by_id(spark):
+    # Forty identical vectors: every score ties, so the smallest ids must win.
+    items = [(f"p{i:02d}", [1.0, 1.0]) for i in range(40)]
+    for limit in (0, 1 << 20):
+        got = run_top_k(spark, [("q", [2.0, 2.0])], items, 3, broadcast_bytes=limit)
+        assert [h for h, _ in got["q"]] == ["p00", "p01", "p02"]
+
+
+@settings(max_examples=4, deadline=None)
 @given(
     st.lists(st.lists(st.integers(-3, 3), min_size=3, max_size=3), min_size=2, max_size=12),
     st.integers(1, 4),
@@ -85,10 +95,12 @@ def test_property_top_k_matches_brute_force(spark, vecs, k):
     items = [(f"i{j:02d}", [float(x) for x in v]) for j, v in enumerate(vecs)]
     qs = [(f"q{j}", [float(x) for x in v]) for j, v in enumerate(vecs[:3])]
     want = brute_top_k(qs, items, k)
-    got = run_top_k(spark, qs, items, k, q_block=2, i_block=3)
-    # Integer vectors make exact ties common; compare ids where scores differ clearly.
-    for q in want:
-        assert [round(s, 9) for _, s in got[q]] == [round(s, 9) for _, s in want[q]]
+    # Integer vectors make exact ties common, so both plans are held to the brute force.
+    for plan in ({"q_block": 2, "i_block": 3, "broadcast_bytes": 0}, {}):
+        got = run_top_k(spark, qs, items, k, **plan)
+        for q in want:
+            assert [round(s, 9) for _, s in got[q]] == [round(s, 9) for _, s in want[q]]
+            assert [h for h, _ in got[q]] == [h for h, _ in want[q]]
 
 
 def test_top_k_is_prefix_of_top_k_plus_one(spark):

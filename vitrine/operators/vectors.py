@@ -100,6 +100,12 @@ def _unit(m: np.ndarray) -> np.ndarray:
     return u
 
 
+def _tie_safe(s: np.ndarray) -> np.ndarray:
+    """Rounds scores to 12 decimals so that mathematically equal cosines compare equal
+    (and fall back to the id order) whatever the floating-point summation order."""
+    return np.round(s, 12)
+
+
 def _scores(q: pd.DataFrame, h: pd.DataFrame):
     hids = h["hid"].to_numpy(dtype=object)
     order = np.argsort(hids, kind="stable")
@@ -108,7 +114,7 @@ def _scores(q: pd.DataFrame, h: pd.DataFrame):
     qm = _unit(_matrix(q["vec"]))
     if qm.shape[1] != hm.shape[1]:
         raise ValueError(f"vector length mismatch: queries {qm.shape[1]}, index {hm.shape[1]}")
-    return q["qid"].to_numpy(dtype=object), hids, qm @ hm.T
+    return q["qid"].to_numpy(dtype=object), hids, _tie_safe(qm @ hm.T)
 
 
 def _top_k_kernel(k: int, exclude_self: bool):
@@ -118,12 +124,7 @@ def _top_k_kernel(k: int, exclude_self: bool):
         qids, hids, s = _scores(q, h)
         if exclude_self:
             s = np.where(qids[:, None] == hids[None, :], -np.inf, s)
-        # Stable sort on -score keeps equal scores in id order (hids are sorted).
-        kk = min(k, s.shape[1])
-        idx = np.argsort(-s, axis=1, kind="stable")[:, :kk]
-        rows = np.repeat(np.arange(len(qids)), kk)
-        cols = idx.ravel()
-        sc = s[rows, cols]
+        rows, cols, sc = _select_top_k(s, hids, k)
         keep = np.isfinite(sc)
         return pd.DataFrame({"qid": qids[rows][keep], "hid": hids[cols][keep], "score": sc[keep]})
 
@@ -182,6 +183,69 @@ def _blocked(queries: DataFrame, items: DataFrame, kernel, q_block: int, i_block
     )
 
 
+# Largest index, in bytes of float64 vectors, that is shipped whole to every executor.
+BROADCAST_INDEX_BYTES = 256 * 1024 * 1024
+
+
+def _select_top_k(s: np.ndarray, hids: np.ndarray, k: int):
+    """Row-wise top ``k`` of a score matrix, ties to the smaller id (``hids`` sorted)."""
+    n = s.shape[1]
+    kk = min(k, n)
+    if n > 4 * kk:
+        # Cut to the candidates scoring at least the k-th best (ties included), then sort them.
+        kth = -np.partition(-s, kk - 1, axis=1)[:, kk - 1]
+        rows, cols, scores = [], [], []
+        for r in range(s.shape[0]):
+            cand = np.flatnonzero(s[r] >= kth[r])
+            order = cand[np.lexsort((cand, -s[r, cand]))][:kk]
+            rows.append(np.full(len(order), r))
+            cols.append(order)
+            scores.append(s[r, order])
+        return np.concatenate(rows), np.concatenate(cols), np.concatenate(scores)
+    idx = np.argsort(-s, axis=1, kind="stable")[:, :kk]
+    rows = np.repeat(np.arange(s.shape[0]), kk)
+    cols = idx.ravel()
+    return rows, cols, s[rows, cols]
+
+
+def _broadcast_top_k(queries: DataFrame, items: DataFrame, k: int, exclude_self: bool) -> DataFrame:
+    """Exact top ``k`` with the whole (size-checked) index in every executor."""
+    from vitrine.storage import spread
+
+    spark = queries.sparkSession
+    local = items.toPandas()
+    order = np.argsort(local["hid"].to_numpy(dtype=object), kind="stable")
+    hids = local["hid"].to_numpy(dtype=object)[order]
+    mat = _unit(_matrix(local["vec"]))[order] if len(local) else np.zeros((0, 0))
+    shared = spark.sparkContext.broadcast((hids, mat))
+    out_schema = T.StructType([*HITS.fields, T.StructField("hit_rank", T.IntegerType())])
+
+    def score(batches):
+        ids, m = shared.value
+        for b in batches:
+            if len(b) == 0 or len(ids) == 0:
+                continue
+            q = _unit(_matrix(b["vec"]))
+            if q.shape[1] != m.shape[1]:
+                raise ValueError(f"vector length mismatch: queries {q.shape[1]}, index {m.shape[1]}")
+            s = _tie_safe(q @ m.T)
+            qids = b["qid"].to_numpy(dtype=object)
+            if exclude_self:
+                pos = np.searchsorted(ids, qids)
+                hit = (pos < len(ids)) & (ids[np.minimum(pos, len(ids) - 1)] == qids)
+                s[np.flatnonzero(hit), pos[hit]] = -np.inf
+            r, c, sc = _select_top_k(s, ids, k)
+            keep = np.isfinite(sc)
+            r, c, sc = r[keep], c[keep], sc[keep]
+            # Rank within each query: rows come out grouped by query in rank order.
+            rank = np.ones(len(r), dtype=np.int32)
+            for i in range(1, len(r)):
+                rank[i] = rank[i - 1] + 1 if r[i] == r[i - 1] else 1
+            yield pd.DataFrame({"qid": qids[r], "hid": ids[c], "score": sc, "hit_rank": rank})
+
+    return spread(queries.select("qid", "vec")).mapInPandas(score, out_schema).select("qid", "hit_rank", "hid", "score")
+
+
 def exact_top_k(
     queries: DataFrame,
     items: DataFrame,
@@ -189,12 +253,24 @@ def exact_top_k(
     exclude_self: bool = False,
     q_block: int = 4096,
     i_block: int = 16384,
+    broadcast_bytes: int = BROADCAST_INDEX_BYTES,
 ) -> DataFrame:
     """Exact cosine top ``k``: (qid, hit_rank, hid, score) for queries (qid, vec) over items (hid, vec).
 
     Scores are cosine in double, 0 when a norm is 0; ties go to the smaller ``hid``.
     ``exclude_self`` drops the item whose id equals the query id.
+
+    When the items' vectors take at most ``broadcast_bytes`` (rows x dimension x 8, checked
+    from counted rows), the index is shipped once to every executor and each query
+    partition is scored against it in place, with no shuffle of queries. Larger indexes
+    use the blocked ``cogroup`` plan described in the module docstring.
     """
+    items = items.checkpoint()
+    ni = items.count()
+    first = items.select("vec").where(F.col("vec").isNotNull()).limit(1).collect()
+    dim = len(first[0].vec) if first else 0
+    if ni * max(dim, 1) * 8 <= broadcast_bytes:
+        return _broadcast_top_k(queries, items, k, exclude_self)
     local = _blocked(queries, items, _top_k_kernel(k, exclude_self), q_block, i_block)
     w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("hid").asc())
     return local.withColumn("hit_rank", F.row_number().over(w)).where(F.col("hit_rank") <= k).select(
