@@ -124,7 +124,7 @@ def _top_k_kernel(k: int, exclude_self: bool):
         qids, hids, s = _scores(q, h)
         if exclude_self:
             s = np.where(qids[:, None] == hids[None, :], -np.inf, s)
-        rows, cols, sc = _select_top_k(s, hids, k)
+        rows, cols, sc, _ = _select_top_k(s, hids, k)
         keep = np.isfinite(sc)
         return pd.DataFrame({"qid": qids[rows][keep], "hid": hids[cols][keep], "score": sc[keep]})
 
@@ -188,24 +188,36 @@ BROADCAST_INDEX_BYTES = 256 * 1024 * 1024
 
 
 def _select_top_k(s: np.ndarray, hids: np.ndarray, k: int):
-    """Row-wise top ``k`` of a score matrix, ties to the smaller id (``hids`` sorted)."""
+    """Row-wise top ``k`` of a score matrix, ties to the smaller id (``hids`` sorted).
+
+    Returns (row, column, score, rank) arrays, grouped by row in rank order. Vectorised:
+    a partition finds each row's k-th best score; entries above it are kept, and of the
+    entries equal to it only as many as are still needed, taken in column (= id) order
+    by a running count. So a row where everything ties (a zero query) still yields
+    exactly ``k`` candidates, and one small lexsort orders them by row, score, id.
+    """
     n = s.shape[1]
     kk = min(k, n)
-    if n > 4 * kk:
-        # Cut to the candidates scoring at least the k-th best (ties included), then sort them.
-        kth = -np.partition(-s, kk - 1, axis=1)[:, kk - 1]
-        rows, cols, scores = [], [], []
-        for r in range(s.shape[0]):
-            cand = np.flatnonzero(s[r] >= kth[r])
-            order = cand[np.lexsort((cand, -s[r, cand]))][:kk]
-            rows.append(np.full(len(order), r))
-            cols.append(order)
-            scores.append(s[r, order])
-        return np.concatenate(rows), np.concatenate(cols), np.concatenate(scores)
-    idx = np.argsort(-s, axis=1, kind="stable")[:, :kk]
-    rows = np.repeat(np.arange(s.shape[0]), kk)
-    cols = idx.ravel()
-    return rows, cols, s[rows, cols]
+    if kk == 0 or s.shape[0] == 0:
+        e = np.zeros(0, dtype=np.int64)
+        return e, e, np.zeros(0), e
+    kth = -np.partition(-s, kk - 1, axis=1)[:, kk - 1]
+    above = s > kth[:, None]
+    tied = s == kth[:, None]
+    need = kk - above.sum(axis=1)
+    take = above | (tied & (np.cumsum(tied, axis=1) <= need[:, None]))
+    r, c = np.nonzero(take)
+    sc = s[r, c]
+    order = np.lexsort((c, -sc, r))
+    r, c, sc = r[order], c[order], sc[order]
+    starts = np.r_[0, np.flatnonzero(np.diff(r)) + 1]
+    rank = np.arange(len(r)) - np.repeat(starts, np.diff(np.r_[starts, len(r)]))
+    keep = rank < kk
+    return r[keep], c[keep], sc[keep], rank[keep] + 1
+
+
+# Score-matrix entries computed at once per Python worker (bounds its memory).
+_CHUNK_ENTRIES = 4_000_000
 
 
 def _broadcast_top_k(queries: DataFrame, items: DataFrame, k: int, exclude_self: bool) -> DataFrame:
@@ -225,23 +237,24 @@ def _broadcast_top_k(queries: DataFrame, items: DataFrame, k: int, exclude_self:
         for b in batches:
             if len(b) == 0 or len(ids) == 0:
                 continue
-            q = _unit(_matrix(b["vec"]))
-            if q.shape[1] != m.shape[1]:
-                raise ValueError(f"vector length mismatch: queries {q.shape[1]}, index {m.shape[1]}")
-            s = _tie_safe(q @ m.T)
-            qids = b["qid"].to_numpy(dtype=object)
-            if exclude_self:
-                pos = np.searchsorted(ids, qids)
-                hit = (pos < len(ids)) & (ids[np.minimum(pos, len(ids) - 1)] == qids)
-                s[np.flatnonzero(hit), pos[hit]] = -np.inf
-            r, c, sc = _select_top_k(s, ids, k)
-            keep = np.isfinite(sc)
-            r, c, sc = r[keep], c[keep], sc[keep]
-            # Rank within each query: rows come out grouped by query in rank order.
-            rank = np.ones(len(r), dtype=np.int32)
-            for i in range(1, len(r)):
-                rank[i] = rank[i - 1] + 1 if r[i] == r[i - 1] else 1
-            yield pd.DataFrame({"qid": qids[r], "hid": ids[c], "score": sc, "hit_rank": rank})
+            q_all = _unit(_matrix(b["vec"]))
+            if q_all.shape[1] != m.shape[1]:
+                raise ValueError(f"vector length mismatch: queries {q_all.shape[1]}, index {m.shape[1]}")
+            qids_all = b["qid"].to_numpy(dtype=object)
+            step = max(1, _CHUNK_ENTRIES // max(1, len(ids)))
+            for lo in range(0, len(qids_all), step):
+                q, qids = q_all[lo: lo + step], qids_all[lo: lo + step]
+                s = _tie_safe(q @ m.T)
+                if exclude_self:
+                    pos = np.searchsorted(ids, qids)
+                    hit = (pos < len(ids)) & (ids[np.minimum(pos, len(ids) - 1)] == qids)
+                    s[np.flatnonzero(hit), pos[hit]] = -np.inf
+                r, c, sc, rank = _select_top_k(s, ids, k)
+                # A row whose ranks were cut by -inf entries keeps consecutive ranks.
+                keep = np.isfinite(sc)
+                yield pd.DataFrame(
+                    {"qid": qids[r[keep]], "hid": ids[c[keep]], "score": sc[keep], "hit_rank": rank[keep].astype("int32")}
+                )
 
     return spread(queries.select("qid", "vec")).mapInPandas(score, out_schema).select("qid", "hit_rank", "hid", "score")
 
