@@ -100,6 +100,11 @@ def _unit(m: np.ndarray) -> np.ndarray:
     return u
 
 
+def usable_vectors(df: DataFrame) -> DataFrame:
+    """Rows whose ``vec`` is present and finite; others cannot be scored and are left out."""
+    return df.where(F.col("vec").isNotNull() & all_finite(F.col("vec")))
+
+
 def _tie_safe(s: np.ndarray) -> np.ndarray:
     """Rounds scores to 12 decimals so that mathematically equal cosines compare equal
     (and fall back to the id order) whatever the floating-point summation order."""
@@ -278,9 +283,10 @@ def exact_top_k(
     partition is scored against it in place, with no shuffle of queries. Larger indexes
     use the blocked ``cogroup`` plan described in the module docstring.
     """
-    items = items.checkpoint()
+    queries = usable_vectors(queries)
+    items = usable_vectors(items).checkpoint()
     ni = items.count()
-    first = items.select("vec").where(F.col("vec").isNotNull()).limit(1).collect()
+    first = items.select("vec").limit(1).collect()
     dim = len(first[0].vec) if first else 0
     if ni * max(dim, 1) * 8 <= broadcast_bytes:
         return _broadcast_top_k(queries, items, k, exclude_self)
@@ -293,6 +299,7 @@ def exact_top_k(
 
 def pairs_above(items: DataFrame, threshold: float, q_block: int = 4096, i_block: int = 16384) -> DataFrame:
     """Unordered pairs (qid < hid) of items whose cosine is at least ``threshold``."""
+    items = usable_vectors(items)
     return _blocked(items.select(F.col("hid").alias("qid"), "vec"), items, _threshold_kernel(threshold, True), q_block, i_block)
 
 
@@ -428,7 +435,7 @@ def approx_top_k(items: DataFrame, k: int, n_cells: int | None = None, n_probe:
     split into sub-blocks of at most ``block`` items, so a crowded cell never becomes one
     oversized group. Scores are exact cosines; only the candidate set is approximate.
     """
-    pts = items.select(F.col("hid").alias("id"), _unit_vec(F.col("vec")).alias("vec")).checkpoint()
+    pts = usable_vectors(items).select(F.col("hid").alias("id"), _unit_vec(F.col("vec")).alias("vec")).checkpoint()
     n = pts.count()
     if n == 0:
         return items.sparkSession.createDataFrame([], "qid string, hit_rank int, hid string, score double")
@@ -473,9 +480,15 @@ def approx_top_k(items: DataFrame, k: int, n_cells: int | None = None, n_probe:
         .applyInPandas(lambda a, b: _EMPTY if len(a) == 0 or len(b) == 0 else kernel(_pair(a, "qid"), _pair(b, "hid")), HITS)
     )
     w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("hid").asc())
-    return local.withColumn("hit_rank", F.row_number().over(w)).where(F.col("hit_rank") <= k).select(
+    found = local.withColumn("hit_rank", F.row_number().over(w)).where(F.col("hit_rank") <= k).select(
         "qid", "hit_rank", "hid", "score"
-    )
+    ).checkpoint()
+    # Items whose probed cells held no other item get an exact search, so none is left without neighbours.
+    lonely = pts.select(F.col("id").alias("qid"), "vec").join(found.select("qid").distinct(), "qid", "left_anti")
+    if n > 1 and not lonely.isEmpty():
+        rest = exact_top_k(lonely, pts.select(F.col("id").alias("hid"), "vec"), k, exclude_self=exclude_self)
+        found = found.unionByName(rest)
+    return found
 
 
 def approx_similar_images(index: DataFrame, k: int = 3, n_probe: int = 4) -> DataFrame:

@@ -224,17 +224,17 @@ def similar_products(query_vectors: DataFrame, image_index: DataFrame, catalog:
     Hits keep null details when their product has no history (or a non-numeric name).
     """
     from vitrine.functions.columns import image_name, product_id_from_name
-    from vitrine.operators.stock import status_history
 
     hits = ops.exact_top_k(
         query_vectors.select(F.col("query_id").cast("string").alias("qid"), F.col("query_embedding").alias("vec")),
         image_index.select(F.col("path").alias("hid"), F.col("embedding").alias("vec")),
         k,
     )
-    history = status_history(status).select(
-        "ProductId",
-        F.col("n_rows").alias("n_weeks"),
-        F.array_join(F.transform("units_sold", lambda u: u.cast("string")), ",").alias("units_sold"),
+    # Weeks in order with unknown weeks last; null figures are skipped in the text.
+    rows = F.sort_array(F.collect_list(F.struct(F.col("Week").isNull().alias("unknown"), "Week", "units_sold")))
+    history = status.where(F.col("ProductId").isNotNull()).groupBy("ProductId").agg(
+        F.count(F.lit(1)).cast("int").alias("n_weeks"),
+        F.array_join(F.transform(rows, lambda r: r["units_sold"].cast("string")), ",").alias("units_sold"),
     )
     titles = latest_per_product(catalog).select("ProductId", "ProductTitle")
     details = titles.join(history, "ProductId", "inner")
