@@ -185,3 +185,42 @@ def answer_requests(request_vectors: DataFrame, index: DataFrame, details: DataF
         F.when(F.col("error").isNull(), F.to_json(body, {"ignoreNullFields": "false"})).alias("response_json"),
         "error",
     )
+
+
+def prepare_requests(df: DataFrame, id_col: str, text_col: str | None = None) -> DataFrame:
+    """Shapes any table of queries as requests: (request_id, text, received_at).
+
+    ``text_col`` defaults to the first column other than the id. Each row is one request;
+    ``received_at`` is left null, so every row counts as a first delivery.
+    """
+    text_col = text_col or next(c for c in df.columns if c != id_col)
+    return df.select(
+        F.col(id_col).cast("bigint").alias("request_id"),
+        F.lit(None).cast("bigint").alias("client_id"),
+        F.lit(None).cast("bigint").alias("session_id"),
+        F.lit(None).cast("string").alias("channel"),
+        F.lit(None).cast("timestamp").alias("ts"),
+        F.lit(None).cast("timestamp").alias("received_at"),
+        F.col(text_col).cast("string").alias("text"),
+    )
+
+
+def top_k(index: DataFrame, vector: list[float], k: int = 3) -> DataFrame:
+    """The ``k`` index images nearest to one vector: (hit_rank, path, score)."""
+    spark = index.sparkSession
+    q = spark.createDataFrame([("q", [float(x) for x in vector])], "qid string, vec array<double>")
+    items = index.select(F.col("path").alias("hid"), F.col("embedding").alias("vec"))
+    return exact_top_k(q, items, k).select(F.col("hit_rank").cast("int"), F.col("hid").alias("path"), "score")
+
+
+def search_images(requests: DataFrame, index: DataFrame, encoder: Encoder, k: int = 3) -> DataFrame:
+    """Ranked image names and payloads per request."""
+    check_encoder(index, encoder.encoder_id)
+    return attach_payloads(search_paths(embed_requests(requests, encoder), index, k), index)
+
+
+def search_products(requests: DataFrame, index: DataFrame, details: DataFrame, encoder: Encoder, k: int = 3,
+                    info: str = "all") -> DataFrame:
+    """Route, embed, search and enrich every request; one JSON response per request id."""
+    check_encoder(index, encoder.encoder_id)
+    return answer_requests(embed_requests(requests, encoder), index, details, k, info)
