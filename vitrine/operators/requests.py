@@ -135,9 +135,10 @@ def approx_heavy_query_texts(requests: DataFrame, share: float = 0.001) -> DataF
     """Queries making up at least ``share`` of text requests.
 
     Counting per query combines map-side, so each task ships one partial count per
-    query it saw; the total is a second aggregate over the same shuffle output.
+    query it saw; the per-query counts are checkpointed, so the total is summed from
+    them rather than from the log a second time.
     """
-    per_query = text_queries(requests).groupBy("query").agg(F.count(F.lit(1)).alias("est_count"))
+    per_query = text_queries(requests).groupBy("query").agg(F.count(F.lit(1)).alias("est_count")).checkpoint()
     total = per_query.select(F.sum("est_count")).scalar()
     return per_query.where(F.col("est_count") >= F.lit(share) * total)
 

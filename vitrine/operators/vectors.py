@@ -360,20 +360,32 @@ def similar_images_top3(index: DataFrame, k: int = 3) -> DataFrame:
 
 # K-means -------------------------------------------------------------------------------------
 
-def _assigner(centres: np.ndarray):
-    """pandas UDF: nearest centre (squared Euclidean, ties to the lower index) and that distance."""
+def _nearest(m: np.ndarray, cm: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    d = ((m[:, None, :] - cm[None, :, :]) ** 2).sum(axis=2)
+    best = np.argmin(d, axis=1)
+    return best, d[np.arange(len(best)), best]
+
+
+def _assigner(centres: np.ndarray, previous: np.ndarray | None = None):
+    """pandas UDF: nearest centre (squared Euclidean, ties to the lower index), its
+    distance, and whether that differs from the nearest of the ``previous`` centres."""
     from pyspark.sql.functions import pandas_udf
 
     cm = np.asarray(centres, dtype=np.float64)
+    pm = None if previous is None else np.asarray(previous, dtype=np.float64)
+    schema = T.StructType(
+        [T.StructField("cluster", T.IntegerType()), T.StructField("d2", T.DoubleType()), T.StructField("moved", T.BooleanType())]
+    )
 
-    @pandas_udf(T.StructType([T.StructField("cluster", T.IntegerType()), T.StructField("d2", T.DoubleType())]))
+    @pandas_udf(schema)
     def assign(vecs: pd.Series) -> pd.DataFrame:
         if len(vecs) == 0:
-            return pd.DataFrame({"cluster": pd.Series([], dtype="int32"), "d2": pd.Series([], dtype=float)})
+            return pd.DataFrame({"cluster": pd.Series([], dtype="int32"), "d2": pd.Series([], dtype=float),
+                                 "moved": pd.Series([], dtype=bool)})
         m = np.vstack([np.asarray(v, dtype=np.float64) for v in vecs])
-        d = ((m[:, None, :] - cm[None, :, :]) ** 2).sum(axis=2)
-        best = np.argmin(d, axis=1)
-        return pd.DataFrame({"cluster": best.astype("int32"), "d2": d[np.arange(len(best)), best]})
+        best, d2 = _nearest(m, cm)
+        moved = np.ones(len(best), dtype=bool) if pm is None else best != _nearest(m, pm)[0]
+        return pd.DataFrame({"cluster": best.astype("int32"), "d2": d2, "moved": moved})
 
     return assign
 
@@ -384,11 +396,14 @@ def kmeans(points: DataFrame, k: int = 16, max_rounds: int = 50, init: np.ndarra
     Starting centres are the vectors of the ``k`` smallest ids (or ``init``); each round
     assigns every point to its nearest centre (squared Euclidean, ties to the lower
     cluster) and moves each centre to the mean of its members (an empty cluster keeps
-    its centre). Stops when no assignment changes, or after ``max_rounds`` rounds. Only
-    the ``k`` centres travel through the driver; one aggregation per round yields the
-    new centres and the number of changed assignments, and the assignments are
-    checkpointed to keep the lineage short.
+    its centre). Stops when no assignment changes, or after ``max_rounds`` rounds.
+
+    Points are checkpointed once. A round is one aggregation pass that assigns each
+    point under the current centres and under the previous ones, so it yields both the
+    new centres and the number of points that moved without storing assignments. Only
+    the ``k`` centres travel through the driver.
     """
+    points = points.select("id", "vec").checkpoint()
     if init is None:
         seeds = points.orderBy("id").limit(k).select("vec").collect()
         centres = np.array([[float(x) for x in r.vec] for r in seeds], dtype=np.float64)
@@ -397,24 +412,21 @@ def kmeans(points: DataFrame, k: int = 16, max_rounds: int = 50, init: np.ndarra
     if len(centres) == 0:
         return points.select("id", F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("double").alias("distance"))
     dim = centres.shape[1]
-    current = points.select("id", "vec", F.lit(-1).alias("cluster"), F.lit(None).cast("double").alias("d2"))
+    previous = None
     for _ in range(max_rounds):
-        nxt = current.withColumn("a", _assigner(centres)(F.col("vec"))).select(
-            "id", "vec", F.col("a.cluster").alias("cluster"), F.col("a.d2").alias("d2"),
-            (F.col("a.cluster") != F.col("cluster")).alias("moved"),
-        ).checkpoint()
-        stats = nxt.groupBy("cluster").agg(
+        a = points.select("vec", _assigner(centres, previous)(F.col("vec")).alias("a"))
+        stats = a.groupBy(F.col("a.cluster").alias("cluster")).agg(
             F.count(F.lit(1)).alias("n"),
-            F.count(F.when(F.col("moved"), 1)).alias("moved"),
+            F.count(F.when(F.col("a.moved"), 1)).alias("moved"),
             *[F.sum(F.col("vec")[j].cast("double")).alias(f"s{j}") for j in range(dim)],
         ).collect()
-        current = nxt.drop("moved")
-        moved = sum(r.moved for r in stats)
-        if moved == 0:
+        if sum(r.moved for r in stats) == 0:
             break
+        previous = centres.copy()
         for r in stats:
             centres[r.cluster] = [r[f"s{j}"] / r.n for j in range(dim)]
-    return current.select("id", F.col("cluster").cast("int").alias("cluster"), F.sqrt("d2").alias("distance"))
+    final = points.select("id", _assigner(centres)(F.col("vec")).alias("a"))
+    return final.select("id", F.col("a.cluster").cast("int").alias("cluster"), F.sqrt("a.d2").alias("distance"))
 
 
 # Approximate neighbours (inverted file) -------------------------------------------------------
