@@ -25,10 +25,6 @@ from vitrine.jvm import DECODE_FN, ENCODE_JPEG_FN, ensure_codec
 from vitrine.storage import spread
 
 
-def with_plain_path(files: DataFrame) -> DataFrame:
-    return files.withColumn("path", strip_file_scheme("path"))
-
-
 def list_jpeg_files(files: DataFrame, image_dir: str = IMAGE_DIR) -> DataFrame:
     """Files directly in ``image_dir`` named ``*.jpg`` (case-sensitive), as the index build sees them."""
     plain = files.select(strip_file_scheme("path").alias("path"), "length")

@@ -47,14 +47,6 @@ def indexable_files(catalog: DataFrame, files: DataFrame, image_dir: str = IMAGE
     return plain.where(top_level_jpg("path", image_dir)).join(wanted, "path", "left_semi")
 
 
-def index_rows(files_with_content: DataFrame, encoder: Encoder) -> DataFrame:
-    """Decodes files once, then adds vector and payload; keeps the decode error for quarantine."""
-    d = img.decode(files_with_content)
-    ok = F.col("decoded.error").isNull()
-    embedded = img.embed_decoded(d.where(ok), encoder)
-    return embedded.select("path", "embedding", img.jpeg_payload().alias("image_b64"), "encoder_id")
-
-
 def check_alignment(index: DataFrame) -> dict:
     """Counts rows, paths, vectors and payloads in one pass and fails when they disagree."""
     c = index.agg(

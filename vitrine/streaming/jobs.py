@@ -28,7 +28,7 @@ from vitrine.operators.requests import REQUEST_COLUMNS, first_deliveries
 from vitrine.operators.search import answer_requests, embed_requests
 from vitrine.operators.stock import STATUS_FIELDS, dedupe_status_rows
 from vitrine.plans.details import DETAILS_SCHEMA, build_product_details
-from vitrine.sources.tables import BINARY_FILES, PRODUCT_STATUS, SCHEMAS, SEARCH_REQUESTS
+from vitrine.sources.tables import PRODUCT_STATUS, SCHEMAS, SEARCH_REQUESTS
 from vitrine.streaming.store import BatchLog
 
 
@@ -206,16 +206,3 @@ def run_answer_search_requests(stream: DataFrame, index: DataFrame, details: Dat
 
     _run(stream, fn, checkpoint)
     return log.read().select(*ANSWERS.names)
-
-
-__all__ = [
-    "BINARY_FILES",
-    "read_stream",
-    "table_stream",
-    "run_dedupe_requests",
-    "run_hourly_request_counts",
-    "run_status_fact_upsert",
-    "run_product_details_upsert",
-    "run_embed_new_images",
-    "run_answer_search_requests",
-]
