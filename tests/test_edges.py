@@ -83,3 +83,13 @@ def test_publish_twice_fails_unless_overwrite(spark, tmp_path):
     assert spark.table(f"{db}.image_paths").count() == 1
     publish_table(spark, df.union(df), db, "image_paths", overwrite=True)
     assert spark.table(f"{db}.image_paths").count() == 2
+
+
+def test_recommended_conf_scales_with_input():
+    from vitrine.config import recommended_conf
+
+    small = recommended_conf(10 * 1024 ** 2, 8)
+    big = recommended_conf(100 * 1024 ** 4, 16_000)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    assert int(big["spark.sql.shuffle.partitions"]) == 819_200
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
