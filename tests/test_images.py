@@ -190,3 +190,29 @@ def test_build_index_from_folder(spark, tmp_path):
     assert got["1.jpg"][48] == 16 and got["2.jpg"][3] == 6
     quarantined = [r.path for r in spark.read.parquet(out + "_quarantine").collect()]
     assert [p.rsplit("/", 1)[-1] for p in quarantined] == ["3.jpg"]
+
+
+def _jpeg_components(b: bytes):
+    i = 2
+    while i < len(b) - 9 and b[i] == 0xFF:
+        marker, size = b[i + 1], b[i + 2] * 256 + b[i + 3]
+        if marker in (0xC0, 0xC1, 0xC2):
+            return b[i + 9]
+        i += 2 + size
+    return None
+
+
+def test_grey_jpegs_and_pngs_become_rgb(spark):
+    sf01 = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    files = read_table(spark, sf01, "image_files")
+    decoded = ops.decode(files.select("path", "content")).where("decoded.error IS NULL").select(
+        "path", "content", "decoded.*"
+    ).collect()
+    grey = [r for r in decoded if r.path.endswith(".jpg") and _jpeg_components(bytes(r.content)) == 1]
+    pngs = [r for r in decoded if r.path.endswith(".png")]
+    assert grey and pngs
+    for r in grey:
+        px = np.frombuffer(r.rgb, np.uint8).reshape(-1, 3)
+        assert (px[:, 0] == px[:, 1]).all() and (px[:, 1] == px[:, 2]).all()
+    for r in pngs:
+        assert len(r.rgb) == r.width * r.height * 3
