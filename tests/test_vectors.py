@@ -207,3 +207,15 @@ def test_near_duplicate_groups_match_union_find(spark, sf001):
     assert dict(zip(got.Path, got.group_id)) == want
     sizes = pd.Series(want).value_counts()
     assert all(got.group_size == got.group_id.map(sizes))
+
+
+def test_groups_from_forests_match_pairs_on_dense_blocks(spark):
+    # Twelve copies of one vector, a chain a~b~c, and a loner; tiny blocks split every group.
+    rows = [(f"dup{i:02d}", [1.0, 0.0, 0.0]) for i in range(12)]
+    rows += [("a", [0.0, 1.0, 0.0]), ("b", [0.0, 1.0, 0.12]), ("c", [0.0, 1.0, 0.24]), ("z", [0.0, 0.0, 1.0])]
+    df = spark.createDataFrame(rows, "Path string, embedding array<float>")
+    got = {r.Path: (r.group_id, r.group_size) for r in ops.near_duplicate_image_groups(df, 0.99, q_block=3, i_block=5).collect()}
+    assert {p: g for p, g in got.items()} == {
+        **{f"dup{i:02d}": ("dup00", 12) for i in range(12)},
+        "a": ("a", 3), "b": ("a", 3), "c": ("a", 3),
+    }

@@ -150,6 +150,38 @@ def _threshold_kernel(threshold: float, upper_only: bool):
     return kernel
 
 
+def _forest_kernel(threshold: float):
+    """Per block, a spanning forest of the near-duplicate graph: each node of a local
+    component is linked to the component's smallest id, so at most one edge per node
+    leaves the block however dense it is. The union of these forests connects exactly
+    the nodes that the full edge set connects."""
+
+    def kernel(q: pd.DataFrame, h: pd.DataFrame) -> pd.DataFrame:
+        if len(q) == 0 or len(h) == 0:
+            return pd.DataFrame({"qid": [], "hid": [], "score": []})
+        qids, hids, s = _scores(q, h)
+        mask = (s >= threshold) & (qids[:, None] != hids[None, :])
+        rows, cols = np.flatnonzero(mask.any(axis=1)), np.flatnonzero(mask.any(axis=0))
+        if len(rows) == 0:
+            return pd.DataFrame({"qid": [], "hid": [], "score": []})
+        m = mask[np.ix_(rows, cols)]
+        nodes = np.unique(np.concatenate([qids[rows], hids[cols]]))
+        rq, ch = np.searchsorted(nodes, qids[rows]), np.searchsorted(nodes, hids[cols])
+        label = np.arange(len(nodes))
+        big = len(nodes)
+        while True:
+            new = label.copy()
+            np.minimum.at(new, rq, np.where(m, label[ch][None, :], big).min(axis=1))
+            np.minimum.at(new, ch, np.where(m, label[rq][:, None], big).min(axis=0))
+            if (new == label).all():
+                break
+            label = new
+        linked = np.flatnonzero(label != np.arange(len(nodes)))
+        return pd.DataFrame({"qid": nodes[linked], "hid": nodes[label[linked]], "score": np.ones(len(linked))})
+
+    return kernel
+
+
 _EMPTY = pd.DataFrame({"qid": pd.Series([], dtype=object), "hid": pd.Series([], dtype=object), "score": pd.Series([], dtype=float)})
 
 
@@ -339,9 +371,16 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
     return labels.withColumnRenamed("label", "component")
 
 
-def near_duplicate_image_groups(index: DataFrame, threshold: float = 0.99) -> DataFrame:
-    pairs = near_duplicate_images(index, threshold).select(F.col("path_a").alias("src"), F.col("path_b").alias("dst"))
-    comps = connected_components(pairs)
+def near_duplicate_image_groups(index: DataFrame, threshold: float = 0.99, q_block: int = 4096,
+                                i_block: int = 16384) -> DataFrame:
+    """Groups of images joined by chains of near-identical vectors (cosine >= ``threshold``).
+
+    Blocks of the similarity matrix emit spanning forests instead of every pair, so a
+    photo reused thousands of times yields a few thousand edges, not millions of pairs.
+    """
+    items = usable_vectors(index.select(F.col("Path").alias("hid"), F.col("embedding").alias("vec")))
+    forest = _blocked(items.select(F.col("hid").alias("qid"), "vec"), items, _forest_kernel(threshold), q_block, i_block)
+    comps = connected_components(forest.select(F.col("qid").alias("src"), F.col("hid").alias("dst")))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return comps.join(sizes, "component").select(
         F.col("node").alias("Path"), F.col("component").alias("group_id"), "group_size"
