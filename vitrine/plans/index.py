@@ -216,52 +216,113 @@ def _state_rows(decoded_files: DataFrame, encoder: Encoder, src_time, src_archiv
     return good.unionByName(bad)
 
 
+MANIFEST_SCHEMA = T.StructType(
+    [
+        T.StructField("version", T.LongType()),
+        T.StructField("bucket", T.IntegerType()),
+        T.StructField("data_version", T.LongType()),
+    ]
+)
+
+
 class ArchiveRefresher:
     """Keeps an image index current as zip archives of new and replacement photos arrive.
 
-    Layout under ``root``: ``versions/v=<n>/`` holds full index states and ``commits/``
-    records, per committed version, the archives it applied. A version is only used
-    once its commit row exists, so a run stopped after writing a version but before
-    committing it simply redoes that version; archives already committed are skipped,
-    so each archive is applied at most once. Each state row remembers which delivery
-    it came from; a member replaces the indexed image of its path only when it comes
-    from a later archive (modification time, then archive path), and a member that
-    does not decode leaves a tombstone, so the result is the same as building the
-    index over the folder with all archives unpacked, whatever the arrival order.
+    Layout under ``root``:
+
+    - ``state/v=<n>/bucket=<b>/``: index state rows, hashed by path into ``buckets``;
+      a version holds only the buckets it changed.
+    - ``manifest/``: for every version, which data version holds each bucket.
+    - ``commits/``: per committed version, the archives it applied.
+
+    A version counts only once its commit row exists, so a run stopped before its
+    commit simply redoes that version (rewriting the same partitions); archives
+    already committed are skipped, so each archive is applied at most once. A delivery
+    rewrites only the buckets its photos fall in, not the whole index; size ``buckets``
+    so that one bucket holds on the order of a gigabyte of index state.
+
+    Each state row remembers which delivery it came from; a member replaces the
+    indexed image of its path only when it comes from a later archive (modification
+    time, then archive path), and a member that does not decode leaves a tombstone, so
+    the result equals building the index over the folder with all archives unpacked,
+    whatever the arrival order.
     """
 
-    def __init__(self, spark: SparkSession, root: str, encoder: Encoder, image_dir: str = IMAGE_DIR):
+    def __init__(self, spark: SparkSession, root: str, encoder: Encoder, image_dir: str = IMAGE_DIR,
+                 buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.encoder = encoder
         self.image_dir = image_dir
+        self.buckets = buckets
 
     @property
     def commits_path(self) -> str:
         return f"{self.root}/commits"
 
-    def version_path(self, v: int) -> str:
-        return f"{self.root}/versions/v={v}"
+    @property
+    def manifest_path(self) -> str:
+        return f"{self.root}/manifest"
 
-    def commits(self) -> DataFrame:
+    @property
+    def state_path(self) -> str:
+        return f"{self.root}/state"
+
+    def _bucket(self, path_col: str = "path"):
+        return F.pmod(F.xxhash64(path_col), F.lit(self.buckets)).cast("int")
+
+    def _read(self, path: str, schema: T.StructType) -> DataFrame:
         try:
-            return self.spark.read.schema(COMMITS_SCHEMA).parquet(self.commits_path)
-        except Exception:  # no commit yet
-            return self.spark.createDataFrame([], COMMITS_SCHEMA)
+            return self.spark.read.schema(schema).parquet(path)
+        except Exception:  # nothing written yet
+            return self.spark.createDataFrame([], schema)
+
+    def commits(self) -> DataFrame:
+        return self._read(self.commits_path, COMMITS_SCHEMA)
 
     def latest_version(self) -> int | None:
         return self.commits().agg(F.max("version")).first()[0]
 
-    def state(self) -> DataFrame:
+    def manifest(self, version: int) -> dict[int, int]:
+        """Bucket -> data version for a committed version (at most ``buckets`` entries)."""
+        rows = self._read(self.manifest_path, MANIFEST_SCHEMA).where(F.col("version") == version).distinct().collect()
+        return {r.bucket: r.data_version for r in rows}
+
+    def state(self, only_buckets: list[int] | None = None) -> DataFrame:
         v = self.latest_version()
         if v is None:
             raise RuntimeError("index has no committed version; call initialise() first")
-        return self.spark.read.schema(STATE_SCHEMA).parquet(self.version_path(v))
+        entries = self.manifest(v)
+        if only_buckets is not None:
+            entries = {b: dv for b, dv in entries.items() if b in set(only_buckets)}
+        full = T.StructType([*STATE_SCHEMA.fields, T.StructField("v", T.LongType()), T.StructField("bucket", T.IntegerType())])
+        df = self._read(self.state_path, full)
+        if not entries:
+            return df.where(F.lit(False)).select(*STATE_SCHEMA.names)
+        # Literal partition predicates, so only the listed (version, bucket) folders are read.
+        pick = None
+        for b, dv in sorted(entries.items()):
+            c = (F.col("v") == dv) & (F.col("bucket") == b)
+            pick = c if pick is None else pick | c
+        return df.where(pick).select(*STATE_SCHEMA.names)
 
     def index(self) -> DataFrame:
         return self.state().where("ok").select(*INDEX_COLUMNS)
 
-    def _commit(self, version: int, archives: DataFrame) -> None:
+    def _write_state(self, rows: DataFrame, version: int) -> None:
+        (
+            rows.select(*STATE_SCHEMA.names)
+            .withColumn("v", F.lit(version).cast("bigint"))
+            .withColumn("bucket", self._bucket())
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("v", "bucket")
+            .parquet(self.state_path)
+        )
+
+    def _commit(self, version: int, manifest: dict[int, int], archives: DataFrame) -> None:
+        entries = [(version, b, dv) for b, dv in sorted(manifest.items())]
+        write_table(self.spark.createDataFrame(entries, MANIFEST_SCHEMA), self.manifest_path, mode="append")
         rows = archives.select(F.lit(version).cast("bigint").alias("version"), F.col("archive"))
         write_table(rows, self.commits_path, mode="append")
 
@@ -271,8 +332,8 @@ class ArchiveRefresher:
             return
         candidates = indexable_files(catalog, files, self.image_dir)
         rows = _state_rows(candidates, self.encoder, F.lit(None).cast("timestamp"), F.lit(None).cast("string"))
-        write_table(rows, self.version_path(0))
-        self._commit(0, self.spark.createDataFrame([(None,)], "archive string"))
+        self._write_state(rows, 0)
+        self._commit(0, {b: 0 for b in range(self.buckets)}, self.spark.createDataFrame([(None,)], "archive string"))
 
     def apply(self, catalog: DataFrame, archives: DataFrame, report_path: str | None = None,
               quarantine_path: str | None = None) -> DataFrame:
@@ -297,21 +358,25 @@ class ArchiveRefresher:
             self.encoder,
             F.col("archive_time"),
             F.col("archive"),
-        )
+        ).checkpoint()
         if quarantine_path:
-            write_table(
-                incoming.where("NOT ok").select("path", "src_archive"), quarantine_path, mode="append"
-            )
-        current = self.state()
-        # Per path keep the row of the latest delivery; the folder itself ranks lowest.
-        rank = F.struct(F.coalesce("src_time", F.lit("0001-01-01").cast("timestamp")), F.coalesce("src_archive", F.lit("")))
-        both = current.unionByName(incoming).withColumn("rank", rank)
-        best = both.groupBy("path").agg(F.max_by(F.struct(*[c for c in STATE_SCHEMA.names if c != "path"]), "rank").alias("s"))
-        merged = best.select("path", "s.*")
+            write_table(incoming.where("NOT ok").select("path", "src_archive"), quarantine_path, mode="append")
+        touched = sorted(r[0] for r in incoming.select(self._bucket().alias("b")).distinct().collect())
+        manifest = self.manifest(current_v)
         new_v = current_v + 1
-        write_table(merged, self.version_path(new_v))
+        if touched:
+            current = self.state(only_buckets=touched)
+            # Per path keep the row of the latest delivery; the folder itself ranks lowest.
+            rank = F.struct(
+                F.coalesce("src_time", F.lit("0001-01-01").cast("timestamp")), F.coalesce("src_archive", F.lit(""))
+            )
+            both = current.unionByName(incoming).withColumn("rank", rank)
+            value = F.struct(*[c for c in STATE_SCHEMA.names if c != "path"])
+            merged = both.groupBy("path").agg(F.max_by(value, "rank").alias("s")).select("path", "s.*")
+            self._write_state(merged, new_v)
+            manifest.update({b: new_v for b in touched})
         readable = fresh.select(strip_file_scheme("path").alias("archive")).join(
             unreadable.select("archive"), "archive", "left_anti"
         )
-        self._commit(new_v, readable)
+        self._commit(new_v, manifest, readable)
         return unreadable
