@@ -115,6 +115,8 @@ def test_refresh_equals_rebuild_over_combined_folder(spark, tmp_path):
     first = {x.path: (list(x.embedding), x.image_b64) for x in r.index().collect()}
     r.apply(catalog, archives)  # already applied: no change
     assert {x.path: (list(x.embedding), x.image_b64) for x in r.index().collect()} == first
+    r.compact()
+    assert {x.path: (list(x.embedding), x.image_b64) for x in r.index().collect()} == first
 
     members, _ = extract_members(archives)
     plain = files.select(F.regexp_replace("path", "^file:", "").alias("path"), "modificationTime", "length", "content")

@@ -380,3 +380,18 @@ class ArchiveRefresher:
         )
         self._commit(new_v, manifest, readable)
         return unreadable
+
+    def compact(self) -> int:
+        """Rewrites the current state as one new base version holding every bucket.
+
+        Older versions are no longer referenced by the new manifest; readers of the new
+        version touch one folder per bucket. Returns the new version number.
+        """
+        current_v = self.latest_version()
+        if current_v is None:
+            raise RuntimeError("index has no committed version; call initialise() first")
+        state = self.state().checkpoint()
+        new_v = current_v + 1
+        self._write_state(state, new_v)
+        self._commit(new_v, {b: new_v for b in range(self.buckets)}, self.spark.createDataFrame([], "archive string"))
+        return new_v
