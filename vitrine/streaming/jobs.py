@@ -64,11 +64,11 @@ def _run(stream: DataFrame, fn, checkpoint: str, output_mode: str = "append") ->
 def run_dedupe_requests(stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
     """Appends the first delivery of every new request id to the clean request table."""
     spark = stream.sparkSession
-    log = BatchLog(spark, target, SEARCH_REQUESTS)
+    log = BatchLog(spark, target, SEARCH_REQUESTS, sort_key="request_id")
 
     def fn(batch: DataFrame, batch_id: int) -> None:
-        firsts = first_deliveries(batch)
-        seen = log.read(before_batch=batch_id).select("request_id")
+        firsts = first_deliveries(batch).checkpoint()
+        seen = log.seen_keys(firsts, "request_id", batch_id)
         log.write(firsts.join(seen, "request_id", "left_anti"), batch_id)
 
     _run(stream, fn, checkpoint)
@@ -163,12 +163,12 @@ def run_embed_new_images(stream: DataFrame, encoder: Encoder, root: str, checkpo
                          image_dir: str = IMAGE_DIR) -> DataFrame:
     """Embeds new top-level ``.jpg`` files as the listing grows; a path keeps its first vector."""
     spark = stream.sparkSession
-    vectors = BatchLog(spark, os.path.join(root, "embeddings"), EMBEDDED)
+    vectors = BatchLog(spark, os.path.join(root, "embeddings"), EMBEDDED, sort_key="path")
     quarantine = BatchLog(spark, os.path.join(root, "quarantine"), QUARANTINE)
 
     def fn(batch: DataFrame, batch_id: int) -> None:
         plain = batch.select(strip_file_scheme("path").alias("path"), "content").where(top_level_jpg("path", image_dir))
-        seen = vectors.read(before_batch=batch_id).select("path")
+        seen = vectors.seen_keys(plain.select("path"), "path", batch_id)
         fresh = img.decode(plain.join(seen, "path", "left_anti")).persist()
         ok = F.col("decoded.error").isNull()
         quarantine.write(fresh.where(~ok).select("path", F.col("decoded.error").alias("reason")), batch_id)
@@ -195,11 +195,12 @@ def run_answer_search_requests(stream: DataFrame, index: DataFrame, details: Dat
                                target: str, checkpoint: str, k: int = 3) -> DataFrame:
     """Answers each new request id once, against a static index and details table."""
     spark = stream.sparkSession
-    log = BatchLog(spark, target, ANSWERS)
+    log = BatchLog(spark, target, ANSWERS, sort_key="request_id")
 
     def fn(batch: DataFrame, batch_id: int) -> None:
-        answered = log.read(before_batch=batch_id).select("request_id")
-        fresh = first_deliveries(batch).join(answered, "request_id", "left_anti")
+        firsts = first_deliveries(batch).checkpoint()
+        answered = log.seen_keys(firsts, "request_id", batch_id)
+        fresh = firsts.join(answered, "request_id", "left_anti")
         vectors = embed_requests(fresh, encoder).persist()
         log.write(answer_requests(vectors, index, details, k), batch_id)
         vectors.unpersist()

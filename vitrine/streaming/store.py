@@ -19,15 +19,19 @@ from pyspark.sql import types as T
 class BatchLog:
     """Append-only table partitioned by micro-batch id."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, sort_key: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.sort_key = sort_key
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
+        out = rows.select(*self.schema.names)
+        if self.sort_key:
+            # Sorted files keep tight min/max statistics per row group for key lookups.
+            out = out.sortWithinPartitions(self.sort_key)
         (
-            rows.select(*self.schema.names)
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            out.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
@@ -45,6 +49,19 @@ class BatchLog:
             df = df.where(F.col("batch_id") < before_batch)
         return df
 
+    def seen_keys(self, keys: DataFrame, key: str, before_batch: int) -> DataFrame:
+        """Keys of ``keys`` already written by earlier batches.
+
+        Only earlier keys inside the [min, max] range of ``keys`` are read: the range is
+        pushed to the Parquet scan, whose row-group statistics skip files of other key
+        ranges (request ids and file paths of new deliveries cluster together).
+        """
+        lo, hi = keys.agg(F.min(key), F.max(key)).first()
+        if lo is None:
+            return keys.where(F.lit(False)).select(key)
+        earlier = self.read(before_batch=before_batch).select(key).where(F.col(key).between(lo, hi))
+        return keys.select(key).distinct().join(earlier, key, "left_semi")
+
     def latest_per_key(self, keys: list[str], order: Column | None = None) -> DataFrame:
         """One row per key: the greatest ``order`` (default: the latest batch)."""
         rows = self.read()
