@@ -219,3 +219,27 @@ def test_groups_from_forests_match_pairs_on_dense_blocks(spark):
         **{f"dup{i:02d}": ("dup00", 12) for i in range(12)},
         "a": ("a", 3), "b": ("a", 3), "c": ("a", 3),
     }
+
+
+def test_nan_vectors_excluded_and_dimension_mismatch_fails(spark):
+    items = [("a", [1.0, 0.0]), ("n", [float("nan"), 1.0]), ("z", None)]
+    got = run_top_k(spark, [("q", [1.0, 0.1])], items, 3)
+    assert [h for h, _ in got["q"]] == ["a"]
+    for limit in (0, 1 << 20):
+        with pytest.raises(Exception, match="length mismatch"):
+            run_top_k(spark, [("q", [1.0, 0.0, 0.0])], [("a", [1.0, 0.0])], 1, broadcast_bytes=limit)
+
+
+def test_hits_do_not_depend_on_partitioning(spark):
+    rng = np.random.default_rng(17)
+    items = [(f"p{i:03d}", rng.normal(size=6).tolist()) for i in range(80)]
+    qs = [(f"q{i:02d}", rng.normal(size=6).tolist()) for i in range(20)]
+    q = spark.createDataFrame(qs, "qid string, vec array<float>")
+    i = spark.createDataFrame(items, "hid string, vec array<float>")
+    base = sorted(tuple(r) for r in ops.exact_top_k(q, i, 3).collect())
+    for limit in (0, 1 << 20):
+        shuffled = sorted(
+            tuple(r) for r in ops.exact_top_k(q.repartition(7), i.repartition(5).orderBy(F.rand(3)), 3,
+                                               q_block=6, i_block=9, broadcast_bytes=limit).collect()
+        )
+        assert shuffled == base
