@@ -429,27 +429,21 @@ def _assigner(centres: np.ndarray, previous: np.ndarray | None = None):
     return assign
 
 
-def kmeans(points: DataFrame, k: int = 16, max_rounds: int = 50, init: np.ndarray | None = None) -> DataFrame:
-    """Lloyd's k-means: (id, cluster, distance) for points (id, vec).
-
-    Starting centres are the vectors of the ``k`` smallest ids (or ``init``); each round
-    assigns every point to its nearest centre (squared Euclidean, ties to the lower
-    cluster) and moves each centre to the mean of its members (an empty cluster keeps
-    its centre). Stops when no assignment changes, or after ``max_rounds`` rounds.
+def lloyd_centres(points: DataFrame, k: int = 16, max_rounds: int = 50, init: np.ndarray | None = None) -> np.ndarray:
+    """Centres of Lloyd's k-means over points (id, vec); see :func:`kmeans`.
 
-    Points are checkpointed once. A round is one aggregation pass that assigns each
-    point under the current centres and under the previous ones, so it yields both the
-    new centres and the number of points that moved without storing assignments. Only
-    the ``k`` centres travel through the driver.
+    ``points`` should be checkpointed or cached: every round is one aggregation pass
+    that assigns each point under the current centres and under the previous ones, so
+    it yields both the new centres and the number of points that moved without
+    storing assignments. Only the ``k`` centres travel through the driver.
     """
-    points = points.select("id", "vec").checkpoint()
     if init is None:
         seeds = points.orderBy("id").limit(k).select("vec").collect()
         centres = np.array([[float(x) for x in r.vec] for r in seeds], dtype=np.float64)
     else:
-        centres = np.asarray(init, dtype=np.float64)
+        centres = np.asarray(init, dtype=np.float64).copy()
     if len(centres) == 0:
-        return points.select("id", F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("double").alias("distance"))
+        return centres
     dim = centres.shape[1]
     previous = None
     for _ in range(max_rounds):
@@ -464,6 +458,21 @@ def kmeans(points: DataFrame, k: int = 16, max_rounds: int = 50, init: np.ndarra
         previous = centres.copy()
         for r in stats:
             centres[r.cluster] = [r[f"s{j}"] / r.n for j in range(dim)]
+    return centres
+
+
+def kmeans(points: DataFrame, k: int = 16, max_rounds: int = 50, init: np.ndarray | None = None) -> DataFrame:
+    """Lloyd's k-means: (id, cluster, distance) for points (id, vec).
+
+    Starting centres are the vectors of the ``k`` smallest ids (or ``init``); each round
+    assigns every point to its nearest centre (squared Euclidean, ties to the lower
+    cluster) and moves each centre to the mean of its members (an empty cluster keeps
+    its centre). Stops when no assignment changes, or after ``max_rounds`` rounds.
+    """
+    points = points.select("id", "vec").checkpoint()
+    centres = lloyd_centres(points, k, max_rounds, init)
+    if len(centres) == 0:
+        return points.select("id", F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("double").alias("distance"))
     final = points.select("id", _assigner(centres)(F.col("vec")).alias("a"))
     return final.select("id", F.col("a.cluster").cast("int").alias("cluster"), F.sqrt("a.d2").alias("distance"))
 
@@ -494,14 +503,8 @@ def approx_top_k(items: DataFrame, k: int, n_cells: int | None = None, n_probe:
     # Seed the quantizer with a hash-spread sample of items, then refine it a few rounds.
     seeds = pts.orderBy(F.xxhash64("id"), "id").limit(cells).select("vec").collect()
     init = np.array([[float(x) for x in r.vec] for r in seeds], dtype=np.float64)
-    clusters = kmeans(pts, len(init), kmeans_rounds, init=init)
-    dim = init.shape[1]
-    centres_df = clusters.join(pts, "id").groupBy("cluster").agg(
-        F.array(*[F.avg(F.col("vec")[j]) for j in range(dim)]).alias("c")
-    )
-    centres = {r.cluster: r.c for r in centres_df.collect()}
-    ids = sorted(centres)
-    cmat = np.array([centres[i] for i in ids], dtype=np.float64)
+    cmat = lloyd_centres(pts, len(init), kmeans_rounds, init=init)
+    ids = list(range(len(cmat)))
     probe = min(n_probe, len(ids))
 
     from pyspark.sql.functions import pandas_udf
