@@ -82,28 +82,39 @@ HOURLY = T.StructType(
 )
 
 
+COUNTED = T.StructType(
+    [T.StructField("request_id", T.LongType()), T.StructField("window_start", T.TimestampType()),
+     T.StructField("channel", T.StringType())]
+)
+
+
 def run_hourly_request_counts(stream: DataFrame, target: str, checkpoint: str, lateness_days: int = 3) -> DataFrame:
     """Distinct requests per hour of ``ts`` and channel, tolerating ``lateness_days`` of delay.
 
-    Rows received more than ``lateness_days`` after their ``ts`` are dropped by rule; the
-    watermark trails one day further, so it never drops a row the rule keeps, while
-    still bounding the de-duplication and window state.
+    Rows received more than ``lateness_days`` after their ``ts`` are dropped by rule, so
+    no hour can change once the stream has moved that far past it. Each micro-batch
+    keeps the first delivery of every request id (earliest arrival, as a batch count
+    would), drops ids counted by earlier batches (a key-range-pruned lookup in the
+    counted-id log), and logs its partial counts per hour and channel; the table is
+    the sum of the partial counts.
     """
     spark = stream.sparkSession
-    log = BatchLog(spark, target, HOURLY)
+    counted = BatchLog(spark, os.path.join(target, "counted"), COUNTED, sort_key="request_id")
+    partial = BatchLog(spark, os.path.join(target, "counts"), HOURLY)
     lag = F.unix_micros("received_at") - F.unix_micros("ts")
-    kept = (
-        stream.where(lag <= lateness_days * 86_400_000_000)
-        .withWatermark("ts", f"{lateness_days + 1} days")
-        .dropDuplicatesWithinWatermark(["request_id"])
-    )
-    counts = kept.groupBy(F.window("ts", "1 hour"), "channel").agg(F.count(F.lit(1)).alias("n"))
 
     def fn(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch.select(F.col("window.start").alias("window_start"), "channel", "n"), batch_id)
+        kept = batch.where(lag <= lateness_days * 86_400_000_000)
+        firsts = first_deliveries(kept).select(
+            "request_id", F.date_trunc("hour", "ts").alias("window_start"), "channel"
+        ).checkpoint()
+        seen = counted.seen_keys(firsts, "request_id", batch_id)
+        fresh = firsts.join(seen, "request_id", "left_anti").checkpoint()
+        counted.write(fresh, batch_id)
+        partial.write(fresh.groupBy("window_start", "channel").agg(F.count(F.lit(1)).alias("n")), batch_id)
 
-    _run(counts, fn, checkpoint, output_mode="update")
-    return log.latest_per_key(["window_start", "channel"])
+    _run(stream, fn, checkpoint)
+    return partial.read().groupBy("window_start", "channel").agg(F.sum("n").cast("bigint").alias("n"))
 
 
 # Stock fact upsert ----------------------------------------------------------------------------
