@@ -33,3 +33,25 @@ def test_merge_closes_previous_version(spark, tmp_path):
     rows = sorted(jobs.catalog_history_merge(spark, path, v2).collect(), key=lambda r: r.version)
     assert [(r.version, r.is_current) for r in rows] == [(1, False), (2, True)]
     assert rows[0].valid_to == rows[1].valid_from
+
+
+def test_validation_writes_clean_and_quarantine_tables(spark, odd, tmp_path):
+    out = str(tmp_path / "v")
+    checked = jobs.validate_catalog_rows(spark, odd, out).collect()
+    clean = spark.read.parquet(f"{out}/clean")
+    quarantine = spark.read.parquet(f"{out}/quarantine").collect()
+    assert clean.count() == sum(r.valid for r in checked)
+    assert len(quarantine) == sum(not r.valid for r in checked) > 0
+    assert all(r.reasons for r in quarantine)
+
+
+def test_embedding_validation_writes_index_and_quarantine(spark, odd, tmp_path):
+    from vitrine.plans import vectors
+
+    out = str(tmp_path / "e")
+    checked = vectors.validate_stored_embeddings(spark, odd, out).collect()
+    index = spark.read.parquet(f"{out}/index")
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    assert index.count() == sum(r.valid for r in checked)
+    assert quarantine.count() == sum(not r.valid for r in checked)
+    assert quarantine.where("reason IS NULL").count() == 0
