@@ -126,6 +126,13 @@ def test_connected_components_transitive(spark):
     assert comps == {"a": "a", "b": "a", "c": "a", "d": "a", "x": "x", "y": "x"}
 
 
+def test_connected_components_follow_a_long_chain_to_its_end(spark):
+    chain = spark.range(130).selectExpr("id as src", "id + 1 as dst")
+    odd = spark.createDataFrame([(500, 500), (700, None), (None, 701)], "src long, dst long")
+    comps = {r.node: r.component for r in ops.connected_components(chain.unionByName(odd)).collect()}
+    assert comps == {**{i: 0 for i in range(131)}, 500: 500}
+
+
 def numpy_kmeans(ids, x, k, rounds=50):
     order = np.argsort(ids)
     c = x[order[:k]].copy()

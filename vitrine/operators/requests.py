@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from vitrine.storage import checkpointed
 from vitrine.functions.columns import IMAGE_ROUTING_THRESHOLD, n_chars, route
 
 REQUEST_COLUMNS = ["request_id", "client_id", "session_id", "channel", "ts", "received_at", "text"]
@@ -138,7 +139,7 @@ def approx_heavy_query_texts(requests: DataFrame, share: float = 0.001) -> DataF
     query it saw; the per-query counts are checkpointed, so the total is summed from
     them rather than from the log a second time.
     """
-    per_query = text_queries(requests).groupBy("query").agg(F.count(F.lit(1)).alias("est_count")).checkpoint()
+    per_query = checkpointed(text_queries(requests).groupBy("query").agg(F.count(F.lit(1)).alias("est_count")))
     total = per_query.select(F.sum("est_count")).scalar()
     return per_query.where(F.col("est_count") >= F.lit(share) * total)
 

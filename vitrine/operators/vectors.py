@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.functions.columns import all_finite, all_zero, image_name, product_id_from_name
+from vitrine.operators.graph import connected_components
+from vitrine.storage import checkpointed, spread
 
 CURRENT_ENCODER = "clip-vit-b32-d64"
 STORED_DIM = 64
@@ -200,8 +202,8 @@ def _blocked(queries: DataFrame, items: DataFrame, kernel, q_block: int, i_block
     Both inputs are checkpointed first, so sizing the blocks does not compute their
     upstream plans a second time.
     """
-    queries = queries.checkpoint()
-    items = items.checkpoint()
+    queries = checkpointed(queries)
+    items = checkpointed(items)
     nq = queries.count()
     ni = items.count()
     bq, bi = _blocks(nq, q_block), _blocks(ni, i_block)
@@ -259,7 +261,6 @@ _CHUNK_ENTRIES = 4_000_000
 
 def _broadcast_top_k(queries: DataFrame, items: DataFrame, k: int, exclude_self: bool) -> DataFrame:
     """Exact top ``k`` with the whole (size-checked) index in every executor."""
-    from vitrine.storage import spread
 
     spark = queries.sparkSession
     local = items.toPandas()
@@ -316,7 +317,7 @@ def exact_top_k(
     use the blocked ``cogroup`` plan described in the module docstring.
     """
     queries = usable_vectors(queries)
-    items = usable_vectors(items).checkpoint()
+    items = checkpointed(usable_vectors(items))
     ni = items.count()
     first = items.select("vec").limit(1).collect()
     dim = len(first[0].vec) if first else 0
@@ -349,28 +350,6 @@ def near_duplicate_images(index: DataFrame, threshold: float = 0.99) -> DataFram
     )
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """(node, component) for every node on an edge; component = smallest node id in it.
-
-    Minimum-label propagation: each round every node takes the smallest label among
-    itself and its neighbours, until no label changes. Each round is one join and one
-    aggregation; the labels are checkpointed so lineage stays short.
-    """
-    und = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
-        edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
-    )
-    und = und.checkpoint()
-    labels = und.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_iterations):
-        msgs = und.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label")
-        new = labels.unionByName(msgs).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") < F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
-
-
 def near_duplicate_image_groups(index: DataFrame, threshold: float = 0.99, q_block: int = 4096,
                                 i_block: int = 16384) -> DataFrame:
     """Groups of images joined by chains of near-identical vectors (cosine >= ``threshold``).
@@ -469,7 +448,7 @@ def kmeans(points: DataFrame, k: int = 16, max_rounds: int = 50, init: np.ndarra
     cluster) and moves each centre to the mean of its members (an empty cluster keeps
     its centre). Stops when no assignment changes, or after ``max_rounds`` rounds.
     """
-    points = points.select("id", "vec").checkpoint()
+    points = checkpointed(points.select("id", "vec"))
     centres = lloyd_centres(points, k, max_rounds, init)
     if len(centres) == 0:
         return points.select("id", F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("double").alias("distance"))
@@ -495,7 +474,7 @@ def approx_top_k(items: DataFrame, k: int, n_cells: int | None = None, n_probe:
     split into sub-blocks of at most ``block`` items, so a crowded cell never becomes one
     oversized group. Scores are exact cosines; only the candidate set is approximate.
     """
-    pts = usable_vectors(items).select(F.col("hid").alias("id"), _unit_vec(F.col("vec")).alias("vec")).checkpoint()
+    pts = checkpointed(usable_vectors(items).select(F.col("hid").alias("id"), _unit_vec(F.col("vec")).alias("vec")))
     n = pts.count()
     if n == 0:
         return items.sparkSession.createDataFrame([], "qid string, hit_rank int, hid string, score double")
@@ -516,7 +495,7 @@ def approx_top_k(items: DataFrame, k: int, n_cells: int | None = None, n_probe:
         order = np.argsort(d, axis=1, kind="stable")[:, :probe]
         return pd.Series([[int(ids[j]) for j in row] for row in order])
 
-    placed = pts.withColumn("probe", nearest_cells("vec")).withColumn("cell", F.col("probe")[0]).checkpoint()
+    placed = checkpointed(pts.withColumn("probe", nearest_cells("vec")).withColumn("cell", F.col("probe")[0]))
     sizes = placed.groupBy("cell").agg(F.count(F.lit(1)).alias("size"))
     subs = sizes.select("cell", F.greatest(F.lit(1), F.ceil(F.col("size") / block)).cast("int").alias("n_sub"))
     home = placed.join(subs, "cell").select(
@@ -534,9 +513,9 @@ def approx_top_k(items: DataFrame, k: int, n_cells: int | None = None, n_probe:
         .applyInPandas(lambda a, b: _EMPTY if len(a) == 0 or len(b) == 0 else kernel(_pair(a, "qid"), _pair(b, "hid")), HITS)
     )
     w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("hid").asc())
-    found = local.withColumn("hit_rank", F.row_number().over(w)).where(F.col("hit_rank") <= k).select(
-        "qid", "hit_rank", "hid", "score"
-    ).checkpoint()
+    found = checkpointed(
+        local.withColumn("hit_rank", F.row_number().over(w)).where(F.col("hit_rank") <= k).select("qid", "hit_rank", "hid", "score")
+    )
     # Items whose probed cells held no other item get an exact search, so none is left without neighbours.
     lonely = pts.select(F.col("id").alias("qid"), "vec").join(found.select("qid").distinct(), "qid", "left_anti")
     if n > 1 and not lonely.isEmpty():

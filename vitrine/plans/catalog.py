@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import catalog as ops
 from vitrine.sources.tables import read_table
-from vitrine.storage import scratch_dir, write_table
+from vitrine.storage import checkpointed, scratch_dir, write_table
 
 
 def product_information(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,7 +146,7 @@ def catalog_history_merge(
     never read and overwritten by the same plan.
     """
     history = spark.read.parquet(history_path)
-    merged = ops.merge_catalog_versions(history, new_rows).checkpoint()
+    merged = checkpointed(ops.merge_catalog_versions(history, new_rows))
     write_table(merged, history_path)
     return spark.read.parquet(history_path)
 

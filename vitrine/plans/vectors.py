@@ -15,7 +15,7 @@ from vitrine.operators.catalog import latest_per_product
 from vitrine.operators.stock import dedupe_status_rows
 from vitrine.plans.index import index_for_tables
 from vitrine.sources.tables import read_table
-from vitrine.storage import write_table
+from vitrine.storage import checkpointed, write_table
 
 
 def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,7 +177,7 @@ def _raw_hits(spark: SparkSession, tables_dir: str):
     encoder = Hist64Encoder()
     index = index_for_tables(spark, tables_dir, encoder)
     srch.check_encoder(index, encoder.encoder_id)
-    vectors = srch.embed_requests(_requests(spark, tables_dir), encoder).checkpoint()
+    vectors = checkpointed(srch.embed_requests(_requests(spark, tables_dir), encoder))
     return vectors, srch.search_paths(vectors, index), index
 
 

@@ -34,6 +34,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or _LOCAL_FALLBACK[key]
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read from there.
+
+    Cuts the lineage of loops and lets a lost executor's work be read again instead of
+    recomputed. Sets the folder up first, so it also works in a session without one.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     root = checkpoint_root(spark)
