@@ -31,7 +31,7 @@ DECODED_TYPE = T.StructType(
 
 _HERE = os.path.dirname(os.path.abspath(__file__))
 _LOCK = threading.Lock()
-_JAR: str | None = None
+_JARS: dict[str, str] = {}
 
 
 def _spark_jars() -> str:
@@ -41,45 +41,34 @@ def _spark_jars() -> str:
     return os.path.join(home, "jars", "*")
 
 
-def _sources() -> list[str]:
-    return sorted(glob.glob(os.path.join(_HERE, "src", "**", "*.java"), recursive=True))
+def build_jar(source_dir: str = os.path.join(_HERE, "src"), name: str = "vitrine-codec") -> str:
+    """Compiles the Java sources of a folder into a jar, once a process, and returns its path.
 
-
-def build_jar() -> str:
-    """Compiles the codec sources into a jar and returns its path."""
-    global _JAR
+    The jar is kept in ``build/`` beside the sources while they don't change, or in a
+    temporary folder where the library is read-only; sessions send it to executors.
+    """
     with _LOCK:
-        if _JAR and os.path.exists(_JAR):
-            return _JAR
-        prebuilt = os.environ.get("VITRINE_CODEC_JAR")
-        if prebuilt:
-            _JAR = prebuilt
-            return _JAR
-        target = os.path.join(_HERE, "build")
+        if name in _JARS and os.path.exists(_JARS[name]):
+            return _JARS[name]
+        target = os.path.join(os.path.dirname(source_dir), "build")
         try:
             os.makedirs(target, exist_ok=True)
-            probe = os.path.join(target, ".w")
-            open(probe, "w").close()
-            os.remove(probe)
+            with tempfile.TemporaryFile(dir=target):
+                pass
         except OSError:
-            target = tempfile.mkdtemp(prefix="vitrine-codec-")
-        jar = os.path.join(target, "vitrine-codec.jar")
-        sources = _sources()
+            target = tempfile.mkdtemp(prefix=f"{name}-")
+        jar = os.path.join(target, f"{name}.jar")
+        sources = sorted(glob.glob(os.path.join(source_dir, "**", "*.java"), recursive=True))
         newest = max(os.path.getmtime(s) for s in sources)
         if not (os.path.exists(jar) and os.path.getmtime(jar) >= newest):
-            classes = tempfile.mkdtemp(prefix="vitrine-classes-")
-            try:
-                subprocess.run(
-                    ["javac", "-nowarn", "-cp", _spark_jars(), "-d", classes, *sources],
-                    check=True,
-                    capture_output=True,
-                )
-                tmp_jar = jar + ".tmp"
-                subprocess.run(["jar", "cf", tmp_jar, "-C", classes, "."], check=True, capture_output=True)
-                os.replace(tmp_jar, jar)
-            finally:
-                shutil.rmtree(classes, ignore_errors=True)
-        _JAR = jar
+            with tempfile.TemporaryDirectory(prefix="vitrine-classes-") as classes:
+                subprocess.run(["javac", "-nowarn", "-cp", _spark_jars(), "-d", classes, *sources], check=True, capture_output=True)
+                made = os.path.join(classes, "made.jar")
+                subprocess.run(["jar", "cf", made, "-C", classes, "vitrine"], check=True, capture_output=True)
+                with tempfile.NamedTemporaryFile(dir=target, suffix=".tmp", delete=False) as copy, open(made, "rb") as built:
+                    shutil.copyfileobj(built, copy)
+                os.replace(copy.name, jar)
+        _JARS[name] = jar
         return jar
 
 
@@ -87,7 +76,7 @@ def ensure_codec(spark: SparkSession) -> None:
     """Registers the codec UDFs in this session (idempotent)."""
     if spark.catalog.functionExists(DECODE_FN) and spark.catalog.functionExists(ENCODE_JPEG_FN):
         return
-    jar = build_jar()
+    jar = os.environ.get("VITRINE_CODEC_JAR") or build_jar()
     spark.sql(f"ADD JAR '{jar}'")
     spark.udf.registerJavaFunction(DECODE_FN, "vitrine.codec.ImageCodec$Decode", DECODED_TYPE)
     spark.udf.registerJavaFunction(ENCODE_JPEG_FN, "vitrine.codec.ImageCodec$EncodeJpeg", T.BinaryType())
