@@ -17,8 +17,10 @@ from vitrine.llm.neardup import near_duplicates
 from vitrine.llm.packing import pack_documents
 from vitrine.llm.pii import KINDS, find_personal_data, train_span_classifier
 from vitrine.llm.quality import clean_by_lines
+from vitrine.llm.tokenfiles import read_token_files, write_token_files
 from vitrine.llm.tokens import tokenizer_file
 from vitrine.llm.urls import judge_urls
+from vitrine.storage import scratch_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 #: Crawl rules that come before any learned verdict: (rule, verdict).
@@ -102,3 +104,10 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     plain = F.filter("spans", lambda s: s["plain"])
     return found.select("doc_id", *map(number, KINDS), F.sha2(places(plain), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
+
+
+def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes all documents to token files and returns what the files give back."""
+    path = scratch_dir(spark, "token-files")
+    write_token_files(table(spark, tables_dir, "documents"), path, tokenizer_file(WORD_TOKENIZER))
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
