@@ -5,10 +5,14 @@ from __future__ import annotations
 import os
 from array import array
 from functools import lru_cache
+from itertools import islice
 
 from tokenizers import Tokenizer
 
 CACHED_WORDS = 1_000_000
+MARKS = b".,;:!?#$%&*|"
+# Spark already keeps all cores busy; more threads in each worker would only contend.
+os.environ["TOKENIZERS_PARALLELISM"] = "false"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -16,6 +20,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class _Numbered(dict):
+    """Numbers words from 0 in the order in which they are first looked up."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 class WordTokenizer:
     """Encodes with a tokenizer that drops white space and lower-cases.
 
@@ -27,41 +39,35 @@ class WordTokenizer:
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[bytes, bytes] = {}
-        self._marks = {m: self._ids([m.decode()])[0] for m in (b".", b",", b"!")}
+        self._forget()
+
+    def _forget(self) -> None:
+        self._numbers, self._ids_of, self._stems = _Numbered(), [], {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
 
-    def _learn(self, new: set[bytes]) -> None:
-        known = self._known
-        if len(known) + len(new) > CACHED_WORDS:
-            known.clear()
-        # A mark after an ASCII letter or digit is a token of its own.
-        marked = {w for w in new if w[-1:] in self._marks and w[-2:-1].isalnum()}
-        plain = sorted((new - marked) | {w[:-1] for w in marked if w[:-1] not in known})
-        for i in range(0, len(plain), 20_000):
-            part = plain[i : i + 20_000]
-            known.update(zip(part, self._ids([w.decode() for w in part]), strict=True))
-        known.update((w, known[w[:-1]] + self._marks[w[-1:]]) for w in marked)
+    def _learn(self, new: list[bytes]) -> None:
+        # Marks after a letter or digit are tokens of their own, so "word" also serves "word," and "word!!".
+        parts = []
+        for w in new:
+            stem = w.rstrip(MARKS)
+            apart = stem != w and stem.decode("utf-8", "replace")[-1:].isalnum()
+            parts.append((stem, w[len(stem) :]) if apart else (w, b""))
+        stems = self._stems
+        wanted = [w for w in {x for pair in parts for x in pair} if w not in stems]
+        stems.update(zip(wanted, self._ids([w.decode() for w in wanted]), strict=True))
+        self._ids_of += [stems[stem] + stems[marks] for stem, marks in parts]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        out = []
-        for text in texts:
-            if b"<|" in text:
-                out.append(self._ids([text.decode()])[0])
-                continue
-            ws = text.lower().split()
-            try:
-                out.append(b"".join(map(self._known.__getitem__, ws)))
-            except KeyError:
-                distinct = set(ws)
-                self._learn({w for w in distinct if w not in self._known})
-                if all(w in self._known for w in distinct):
-                    out.append(b"".join(map(self._known.__getitem__, ws)))
-                else:
-                    out.append(self._ids([text.decode()])[0])
-        return out
+        if len(self._numbers) > CACHED_WORDS:
+            self._forget()
+        number, known = self._numbers.__getitem__, len(self._numbers)
+        split = [None if b"<|" in t else list(map(number, t.lower().split())) for t in texts]
+        if len(self._numbers) > known:
+            self._learn(list(islice(reversed(self._numbers), len(self._numbers) - known))[::-1])
+        ids = self._ids_of.__getitem__
+        return [self._ids([t.decode()])[0] if ns is None else b"".join(map(ids, ns)) for t, ns in zip(texts, split, strict=True)]
 
 
 @lru_cache(maxsize=2)
