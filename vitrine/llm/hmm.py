@@ -167,6 +167,21 @@ def _expected(batches: Iterator[pa.RecordBatch], recursion: Recursion) -> Iterat
     yield pa.record_batch({"at": pa.array(at), "n": pa.array(total[at])})
 
 
+def _most_frequent(counts: DataFrame) -> dict[bytes, int]:
+    """At most ``KNOWN_WORDS`` words, most frequent first: all words above the count that keeps to that size."""
+    by_count = counts.groupBy(F.least("n", F.lit(10_000)).alias("n")).agg(F.count(F.lit(1)).alias("words"))
+    held, least = 0, None
+    for n, words_with in by_count.orderBy(F.desc("n")).collect():
+        held += words_with
+        if held > KNOWN_WORDS:
+            break
+        least = n
+    if least is None:
+        return {}
+    rows = [(r.n, bytes(r.word)) for r in counts.where(F.col("n") >= least).collect()]
+    return {w: n for n, w in sorted(rows, key=lambda r: (-r[0], r[1]))}
+
+
 def train(docs: DataFrame, text_col: str = "text", states: int = STATES, rounds: int = 6) -> LanguageModel:
     """Learns from all whole texts of ``docs``; a null text counts as an empty one.
 
@@ -178,7 +193,7 @@ def train(docs: DataFrame, text_col: str = "text", states: int = STATES, rounds:
     counts = checkpointed(texts.mapInArrow(_word_counts, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
     n_texts = texts.count()
     sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
-    top = {bytes(r.word): r.n for r in counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect()}
+    top = _most_frequent(counts)
     frequent = {w: i + 1 for i, w in enumerate(list(top)[:OWN_CLASSES])}
 
     sized = counts.mapInArrow(lambda it: _class_totals(it, frequent), "class long, n double").groupBy("class").agg(F.sum("n").alias("n"))
