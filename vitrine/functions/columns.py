@@ -35,7 +35,7 @@ def image_name(path: Column | str) -> Column:
 def product_id_from_name(name: Column | str) -> Column:
     """Integer before the first ``.`` of a file name; null when empty, not digits or too large."""
     stem = F.substring_index(col_(name), ".", 1)
-    return F.when(stem.rlike(r"^[0-9]+$"), stem.try_cast("bigint"))
+    return F.when(stem.rlike(r"^[0-9]+\z"), stem.try_cast("bigint"))
 
 
 def product_id_from_path(path: Column | str) -> Column:
@@ -82,7 +82,7 @@ def encode_base64(content: Column | str) -> Column:
 def is_strict_base64(text: Column | str) -> Column:
     """Standard alphabet, no white space, length a multiple of 4, at most two '=' at the end."""
     t = col_(text)
-    return (F.length(t) % 4 == 0) & t.rlike(r"^[A-Za-z0-9+/]*={0,2}$")
+    return (F.length(t) % 4 == 0) & t.rlike(r"^[A-Za-z0-9+/]*={0,2}\z")
 
 
 def decode_base64(text: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators import catalog as ops
 from vitrine.sources.tables import read_table
-from vitrine.storage import checkpointed, scratch_dir, write_table
+from vitrine.storage import checkpointed, read_or_empty, scratch_dir, write_table
 
 
 def product_information(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,12 +57,11 @@ FROM fashion GROUP BY ProductId HAVING count(*) >= 2
 def catalog_version_history(spark: SparkSession, tables_dir: str, history_path: str | None = None) -> DataFrame:
     """Merges the catalog's ingested rows into a version history table and returns it.
 
-    Starting from an empty table, the merge closes each product's previous version as
-    newer ones arrive; running it again with rows already merged changes nothing.
+    The merge closes each product's previous version as newer ones arrive. Versions that
+    the table already holds stay, also when the catalog no longer has them; running it
+    again with rows already merged changes nothing. A missing table starts empty.
     """
     history_path = history_path or scratch_dir(spark, "catalog-history")
-    empty = ops.catalog_version_history(spark.createDataFrame([], read_table(spark, tables_dir, "fashion").schema))
-    write_table(empty, history_path)
     return catalog_history_merge(spark, history_path, read_table(spark, tables_dir, "fashion"))
 
 
@@ -145,7 +144,8 @@ def catalog_history_merge(
     The merged history is checkpointed before it replaces the table, so the table is
     never read and overwritten by the same plan.
     """
-    history = spark.read.parquet(history_path)
+    empty = ops.catalog_version_history(spark.createDataFrame([], new_rows.schema))
+    history = read_or_empty(spark, history_path, empty.schema)
     merged = checkpointed(ops.merge_catalog_versions(history, new_rows))
     write_table(merged, history_path)
     return spark.read.parquet(history_path)

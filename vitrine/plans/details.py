@@ -62,7 +62,15 @@ def export_details_csv(details: DataFrame, output_dir: str) -> None:
             for c in DETAILS_COLUMNS[1:]
         ],
     )
-    cells.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"').csv(output_dir)
+    (
+        cells.write.mode("overwrite")
+        .option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(output_dir)
+    )
 
 
 def read_details_csv_cells(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -137,7 +137,7 @@ def embed_image_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_image_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return idx.index_for_tables(spark, tables_dir)
+    return idx.index_for_tables(spark, tables_dir, rebuild=True)
 
 
 def index_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

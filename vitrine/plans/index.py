@@ -18,7 +18,7 @@ from vitrine.functions.columns import IMAGE_DIR, image_name, strip_file_scheme,
 from vitrine.operators import images as img
 from vitrine.sources.archives import extract_members
 from vitrine.sources.tables import read_table
-from vitrine.storage import scratch_dir, write_table
+from vitrine.storage import read_or_empty, scratch_dir, write_table
 
 INDEX_COLUMNS = ["path", "embedding", "image_b64", "encoder_id"]
 INDEX_SCHEMA = T.StructType(
@@ -116,16 +116,19 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
 _BUILT: dict[tuple, str] = {}
 
 
-def index_for_tables(spark: SparkSession, tables_dir: str, encoder: Encoder | None = None) -> DataFrame:
+def index_for_tables(
+    spark: SparkSession, tables_dir: str, encoder: Encoder | None = None, rebuild: bool = False
+) -> DataFrame:
     """The index of the catalog and image listing stored under ``tables_dir``.
 
     Built once per session and tables folder into the shared checkpoint area, then
-    read back; later jobs in the same session reuse the written table.
+    read back; later searches in the same session reuse the written table. ``rebuild``
+    builds it anew from the tables as they are now, for them to use from then on.
     """
     encoder = encoder or Hist64Encoder()
     key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), encoder.encoder_id)
     path = _BUILT.get(key)
-    if path is None:
+    if path is None or rebuild:
         path = scratch_dir(spark, "image-index")
         build_index(
             spark,
@@ -272,10 +275,7 @@ class ArchiveRefresher:
         return F.pmod(F.xxhash64(path_col), F.lit(self.buckets)).cast("int")
 
     def _read(self, path: str, schema: T.StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except Exception:  # nothing written yet
-            return self.spark.createDataFrame([], schema)
+        return read_or_empty(self.spark, path, schema)
 
     def commits(self) -> DataFrame:
         return self._read(self.commits_path, COMMITS_SCHEMA)

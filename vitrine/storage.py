@@ -12,7 +12,9 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _LOCAL_FALLBACK: dict[int, str] = {}
 
@@ -50,6 +52,20 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(root, "vitrine", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one if nothing was written there yet.
+
+    Any other failure to read is raised, so a passing storage error never looks like an
+    empty table.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
     writer = df.write.mode(mode)
     if partition_by:

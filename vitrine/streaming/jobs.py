@@ -178,7 +178,9 @@ def run_embed_new_images(stream: DataFrame, encoder: Encoder, root: str, checkpo
     quarantine = BatchLog(spark, os.path.join(root, "quarantine"), QUARANTINE)
 
     def fn(batch: DataFrame, batch_id: int) -> None:
-        plain = batch.select(strip_file_scheme("path").alias("path"), "content").where(top_level_jpg("path", image_dir))
+        listed = batch.withColumn("path", strip_file_scheme("path")).where(top_level_jpg("path", image_dir))
+        first = F.min_by("content", F.struct("modificationTime", F.xxhash64("content")))
+        plain = listed.groupBy("path").agg(first.alias("content"))
         seen = vectors.seen_keys(plain.select("path"), "path", batch_id)
         fresh = img.decode(plain.join(seen, "path", "left_anti")).persist()
         ok = F.col("decoded.error").isNull()

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.storage import read_or_empty
+
 
 class BatchLog:
     """Append-only table partitioned by micro-batch id."""
@@ -41,10 +43,7 @@ class BatchLog:
     def read(self, before_batch: int | None = None) -> DataFrame:
         """All rows (with ``batch_id``), optionally only those of earlier batches."""
         full = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
-        try:
-            df = self.spark.read.schema(full).parquet(self.path)
-        except Exception:  # nothing written yet
-            return self.spark.createDataFrame([], full)
+        df = read_or_empty(self.spark, self.path, full)
         if before_batch is not None:
             df = df.where(F.col("batch_id") < before_batch)
         return df
