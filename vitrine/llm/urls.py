@@ -16,6 +16,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.storage import checkpointed
+
 DEPTH = 4
 #: Segments that vary by nature: numbers, dates, long hexadecimal or mixed ids, with or without a file ending.
 VARIABLE = r"^(\d[\d._-]*|[0-9a-fA-F-]{16,}|\S*\d{4,}\S*)(\.[a-z]{2,5})?$"
@@ -67,7 +69,8 @@ def path_templates(shapes: DataFrame, most_branches: int = 50, z: float = 2.0) -
         rows = rows.join(chosen, ["host", "template", "name"], "left").withColumn(
             "template", F.concat("template", F.coalesce(F.concat(F.lit("/"), "step"), F.lit("")))
         )
-        rows = rows.drop("step")
+        # Without this cut the plan would double with each level.
+        rows = checkpointed(rows.drop("step"))
     return rows.drop("name")
 
 
@@ -87,7 +90,7 @@ def judge_urls(
     rows = pages.select("page_id", host.alias("host"), path.alias("path"))
     rows = rows.withColumns({"shape": _shape(F.col("path")), "fixed": first_rule(F.col("host"), F.col("path"), rules)})
     known = labels.where("bad is not null").groupBy("page_id").agg(F.max("bad").alias("bad"))
-    shapes = (
+    shapes = checkpointed(
         rows.select("page_id", "host", "shape")
         .join(known, "page_id", "left")
         .groupBy("host", "shape")
