@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
-from array import array
 from functools import lru_cache
 from itertools import islice
 
+import numpy as np
 from tokenizers import Tokenizer
 
 CACHED_WORDS = 1_000_000
-MARKS = b".,;:!?#$%&*|"
+#: Stands between words that are encoded together; words that hold it are encoded alone.
+BETWEEN = b"~"
+SPACED = b" ~ "
 # Spark already keeps all cores busy; more threads in each worker would only contend.
 os.environ["TOKENIZERS_PARALLELISM"] = "false"
 
@@ -39,25 +41,27 @@ class WordTokenizer:
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
+        (self._between,) = self._ids(BETWEEN)
         self._forget()
 
     def _forget(self) -> None:
-        self._numbers, self._ids_of, self._stems = _Numbered(), [], {}
+        self._numbers, self._ids_of = _Numbered(), []
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
+    def _ids(self, text: bytes) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, new: list[bytes]) -> None:
-        # Marks after a letter or digit are tokens of their own, so "word" also serves "word," and "word!!".
-        parts = []
-        for w in new:
-            stem = w.rstrip(MARKS)
-            apart = stem != w and stem.decode("utf-8", "replace")[-1:].isalnum()
-            parts.append((stem, w[len(stem) :]) if apart else (w, b""))
-        stems = self._stems
-        wanted = [w for w in {x for pair in parts for x in pair} if w not in stems]
-        stems.update(zip(wanted, self._ids([w.decode() for w in wanted]), strict=True))
-        self._ids_of += [stems[stem] + stems[marks] for stem, marks in parts]
+        # The tokenizer's result object for a text costs more than a word's ids, so many words share one.
+        for k in range(0, len(new), 2000):
+            words = new[k : k + 2000]
+            alone = [i for i, w in enumerate(words) if BETWEEN in w]
+            ids = self._ids(SPACED.join(b"" if BETWEEN in w else w for w in words) if alone else SPACED.join(words))
+            ends = [*(4 * np.flatnonzero(ids == self._between)).tolist(), 4 * len(ids)]
+            row = ids.tobytes()
+            found = [row[a:b] for a, b in zip([0, *(e + 4 for e in ends[:-1])], ends, strict=True)]
+            for i in alone:
+                found[i] = self._ids(words[i]).tobytes()
+            self._ids_of += found
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         if len(self._numbers) > CACHED_WORDS:
@@ -67,7 +71,7 @@ class WordTokenizer:
         if len(self._numbers) > known:
             self._learn(list(islice(reversed(self._numbers), len(self._numbers) - known))[::-1])
         ids = self._ids_of.__getitem__
-        return [self._ids([t.decode()])[0] if ns is None else b"".join(map(ids, ns)) for t, ns in zip(texts, split, strict=True)]
+        return [self._ids(t).tobytes() if ns is None else b"".join(map(ids, ns)) for t, ns in zip(texts, split, strict=True)]
 
 
 @lru_cache(maxsize=2)
