@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.tokens import word_tokenizer
-from vitrine.llm.words import utf8
 
 GROUP_TOKENS = 8_000_000
 
@@ -106,9 +105,9 @@ def _packed(batches: Iterator[pa.RecordBatch], tokenizer: str, window: int, end_
     ids, texts, held = [], [], 0
     for batch in batches:
         column = batch.column(1)
-        for k in range(0, len(column), 500):
-            ids += batch.column(0).slice(k, 500).to_pylist()
-            new = [t + end for t in encoder.encode(utf8(column.slice(k, 500)))]
+        for k in range(0, len(column), 1000):
+            ids += batch.column(0).slice(k, 1000).to_pylist()
+            new = [t + end for t in encoder.encode(column.slice(k, 1000))]
             texts += new
             held += sum(map(len, new)) // 4
             if held >= GROUP_TOKENS:

@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 
 from vitrine.jvm import build_jar
 from vitrine.llm.tokens import word_tokenizer
-from vitrine.llm.words import utf8
 
 BLOCK_IDS = 200_000
 ENCODE, DECODE = "vitrine_encode_ids", "vitrine_decode_ids"
@@ -53,9 +52,9 @@ def _blocks(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> I
 
     held = 0
     for batch in batches:
-        for k in range(0, batch.num_rows, 200):
-            some = batch.slice(k, 200)
-            for doc, found in zip(some.column(0).to_pylist(), encoder.encode(utf8(some.column(1))), strict=True):
+        for k in range(0, batch.num_rows, 1000):
+            some = batch.slice(k, 1000)
+            for doc, found in zip(some.column(0).to_pylist(), encoder.encode(some.column(1)), strict=True):
                 docs.append(doc)
                 ids.append(found + end)
                 held += len(found) // 4 + 1
