@@ -41,8 +41,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
     Cuts the lineage of loops and lets a lost executor's work be read again instead of
     recomputed. Sets the folder up first, so it also works in a session without one.
+
+    Spark deletes the shuffle files of finished steps only after the JVM has collected
+    their plans, which a driver with free memory puts off. Asking for that here keeps
+    long loops from filling the executors' disks.
     """
     checkpoint_root(df.sparkSession)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.checkpoint()
 
 
