@@ -4,9 +4,11 @@ import base64
 import io
 import os
 import zipfile
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from vitrine.encoders import Hist64Encoder
@@ -115,8 +117,6 @@ def test_refresh_equals_rebuild_over_combined_folder(spark, tmp_path):
     first = {x.path: (list(x.embedding), x.image_b64) for x in r.index().collect()}
     r.apply(catalog, archives)  # already applied: no change
     assert {x.path: (list(x.embedding), x.image_b64) for x in r.index().collect()} == first
-    r.compact()
-    assert {x.path: (list(x.embedding), x.image_b64) for x in r.index().collect()} == first
 
     members, _ = extract_members(archives)
     plain = files.select(F.regexp_replace("path", "^file:", "").alias("path"), "modificationTime", "length", "content")
@@ -128,6 +128,55 @@ def test_refresh_equals_rebuild_over_combined_folder(spark, tmp_path):
     assert {p: v[0] for p, v in first.items()} == want
 
 
+def zip_of(*members):
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as archive:
+        for name, data in members:
+            archive.writestr(name, data)
+    return out.getvalue()
+
+
+def test_refresh_after_an_unreadable_archive_and_a_stopped_run(spark, tmp_path, monkeypatch):
+    folder = IMAGE_DIR.rstrip("/")
+    member = folder.rsplit("/", 1)[1] + "/1.jpg"
+    red, green, blue = (jpeg_of(spark, 4, 4, bytes(c) * 16) for c in ([224, 32, 32], [32, 224, 32], [32, 32, 224]))
+    catalog = spark.createDataFrame([(1, "1.jpg")], "ProductId long, Image string")
+    files = spark.createDataFrame([(f"{folder}/1.jpg", bytearray(red))], "path string, content binary")
+    archives = "path string, modificationTime timestamp, content binary"
+    day = datetime(2024, 1, 1)
+    # Made-up deliveries: one is no zip file, the other stores the same photo name twice.
+    broken = spark.createDataFrame([("/in/a.zip", day, bytearray(b"no zip"))], archives)
+    good = spark.createDataFrame([("/in/b.zip", day, bytearray(zip_of((member, blue), (member, green))))], archives)
+    refresher = idx.ArchiveRefresher(spark, str(tmp_path / "refresh"), Hist64Encoder())
+    refresher.initialise(catalog, files)
+    assert [r.archive for r in refresher.apply(catalog, broken).collect()] == ["/in/a.zip"]
+
+    write = idx.write_table
+
+    def stop_before_recording(df, path, **options):
+        if path == refresher.applied_path:
+            raise InterruptedError
+        write(df, path, **options)
+
+    monkeypatch.setattr(idx, "write_table", stop_before_recording)
+    with pytest.raises(InterruptedError):
+        refresher.apply(catalog, good)
+    monkeypatch.setattr(idx, "write_table", write)
+    refresher.apply(catalog, good)
+    (row,) = refresher.index().collect()
+    files = spark.createDataFrame([("x", bytearray(green))], "path string, content binary")
+    assert row.embedding == ops.embed_image_files(files, Hist64Encoder()).first().embedding
+    assert sorted(r.archive or "" for r in refresher.applied().collect()) == ["", "/in/b.zip"]
+
+
+def test_stray_bytes_do_not_make_a_picture_incomplete(spark):
+    whole = jpeg_of(spark, 16, 16, bytes([10, 200, 30]) * 256)
+    # Made-up damage: four bytes too many before the end marker, and a picture cut short.
+    rows = [("stray", bytearray(whole[:-2] + b"\1\2\3\4" + whole[-2:])), ("cut", bytearray(whole[: len(whole) - 12]))]
+    got = ops.decode_image_files(spark.createDataFrame(rows, "path string, content binary"))
+    assert {r.path: r.ok for r in got.collect()} == {"stray": True, "cut": False}
+
+
 def test_details_csv_round_trip(spark, odd, tmp_path):
     from vitrine.plans import details
 

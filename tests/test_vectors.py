@@ -64,16 +64,15 @@ def test_blocked_plan_matches_single_block(spark):
     items = [(f"p{i:03d}", rng.normal(size=8).round(2).tolist()) for i in range(60)]
     qs = [(f"q{i:02d}", rng.normal(size=8).round(2).tolist()) for i in range(25)]
     want = brute_top_k(qs, items, 3)
-    # Tiny blocks force many (query block, item block) groups; no broadcast allowed.
-    assert_hits_equal(run_top_k(spark, qs, items, 3, q_block=4, i_block=7, broadcast_bytes=0), want)
-    # The default ships this small index to the executors instead.
+    # Tiny blocks force many (query block, item block) groups; by default there is one.
+    assert_hits_equal(run_top_k(spark, qs, items, 3, q_block=4, i_block=7), want)
     assert_hits_equal(run_top_k(spark, qs, items, 3), want)
 
 
 def test_self_exclusion_keeps_identical_vectors_of_other_ids(spark):
     items = [("a", [1.0, 2.0]), ("b", [1.0, 2.0]), ("c", [2.0, 1.0])]
-    for limit in (0, 1 << 20):
-        got = run_top_k(spark, items, items, 2, exclude_self=True, broadcast_bytes=limit)
+    for i_block in (9, 65536):
+        got = run_top_k(spark, items, items, 2, exclude_self=True, i_block=i_block)
         assert got["a"][0] == ("b", pytest.approx(1.0))
         assert all(h != q for q, hits in got.items() for h, _ in hits)
 
@@ -81,8 +80,8 @@ def test_self_exclusion_keeps_identical_vectors_of_other_ids(spark):
 def test_many_ties_beyond_k_resolve_by_id(spark):
     # Forty identical vectors: every score ties, so the smallest ids must win.
     items = [(f"p{i:02d}", [1.0, 1.0]) for i in range(40)]
-    for limit in (0, 1 << 20):
-        got = run_top_k(spark, [("q", [2.0, 2.0])], items, 3, broadcast_bytes=limit)
+    for i_block in (9, 65536):
+        got = run_top_k(spark, [("q", [2.0, 2.0])], items, 3, i_block=i_block)
         assert [h for h, _ in got["q"]] == ["p00", "p01", "p02"]
 
 
@@ -95,8 +94,8 @@ def test_property_top_k_matches_brute_force(spark, vecs, k):
     items = [(f"i{j:02d}", [float(x) for x in v]) for j, v in enumerate(vecs)]
     qs = [(f"q{j}", [float(x) for x in v]) for j, v in enumerate(vecs[:3])]
     want = brute_top_k(qs, items, k)
-    # Integer vectors make exact ties common, so both plans are held to the brute force.
-    for plan in ({"q_block": 2, "i_block": 3, "broadcast_bytes": 0}, {}):
+    # Integer vectors make exact ties common, so many blocks and one are held to the brute force.
+    for plan in ({"q_block": 2, "i_block": 3}, {}):
         got = run_top_k(spark, qs, items, k, **plan)
         for q in want:
             assert [round(s, 9) for _, s in got[q]] == [round(s, 9) for _, s in want[q]]
@@ -232,9 +231,28 @@ def test_nan_vectors_excluded_and_dimension_mismatch_fails(spark):
     items = [("a", [1.0, 0.0]), ("n", [float("nan"), 1.0]), ("z", None)]
     got = run_top_k(spark, [("q", [1.0, 0.1])], items, 3)
     assert [h for h, _ in got["q"]] == ["a"]
-    for limit in (0, 1 << 20):
+    for i_block in (9, 65536):
         with pytest.raises(Exception, match="length mismatch"):
-            run_top_k(spark, [("q", [1.0, 0.0, 0.0])], [("a", [1.0, 0.0])], 1, broadcast_bytes=limit)
+            run_top_k(spark, [("q", [1.0, 0.0, 0.0])], [("a", [1.0, 0.0])], 1, i_block=i_block)
+
+
+def test_large_blocks_are_scored_in_chunks(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    ids = [f"p{i:03d}" for i in range(50)]
+    q = pd.DataFrame({"qid": ids, "vec": list(rng.normal(size=(50, 4)))})
+    h = q.rename(columns={"qid": "hid"})
+    kernels = [ops._top_k_kernel(3, True), ops._threshold_kernel(0.9, True), ops._forest_kernel(0.9)]
+    whole = [kernel(q, h) for kernel in kernels]
+    monkeypatch.setattr(ops, "_CHUNK_ENTRIES", 120)
+    top, pairs, _ = (kernel(q, h) for kernel in kernels)
+    assert top.values.tolist() == whole[0].values.tolist()
+    assert pairs.values.tolist() == whole[1].values.tolist()
+
+    def groups(links):
+        rows = spark.createDataFrame([(a, b) for a, b in zip(links.qid, links.hid)], "src string, dst string")
+        return sorted(tuple(r) for r in ops.connected_components(rows).collect())
+
+    assert groups(kernels[2](q, h)) == groups(whole[2])
 
 
 def test_hits_do_not_depend_on_partitioning(spark):
@@ -244,9 +262,9 @@ def test_hits_do_not_depend_on_partitioning(spark):
     q = spark.createDataFrame(qs, "qid string, vec array<float>")
     i = spark.createDataFrame(items, "hid string, vec array<float>")
     base = sorted(tuple(r) for r in ops.exact_top_k(q, i, 3).collect())
-    for limit in (0, 1 << 20):
+    for i_block in (9, 65536):
         shuffled = sorted(
             tuple(r) for r in ops.exact_top_k(q.repartition(7), i.repartition(5).orderBy(F.rand(3)), 3,
-                                               q_block=6, i_block=9, broadcast_bytes=limit).collect()
+                                               q_block=6, i_block=i_block).collect()
         )
         assert shuffled == base

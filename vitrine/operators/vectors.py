@@ -16,6 +16,7 @@ No pair is ever materialised as a row unless it is part of the answer.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ from pyspark.sql import types as T
 
 from vitrine.functions.columns import all_finite, all_zero, image_name, product_id_from_name
 from vitrine.operators.graph import connected_components
-from vitrine.storage import checkpointed, spread
+from vitrine.storage import checkpointed
 
 CURRENT_ENCODER = "clip-vit-b32-d64"
 STORED_DIM = 64
@@ -113,41 +114,53 @@ def _tie_safe(s: np.ndarray) -> np.ndarray:
     return np.round(s, 12)
 
 
-def _scores(q: pd.DataFrame, h: pd.DataFrame):
+# Score-matrix entries computed at once per Python worker (bounds its memory).
+_CHUNK_ENTRIES = 4_000_000
+
+
+def _scores(q: pd.DataFrame, h: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(query ids, item ids in order, their scores) for a bounded number of queries at a time."""
     hids = h["hid"].to_numpy(dtype=object)
     order = np.argsort(hids, kind="stable")
-    hids = hids[order]
-    hm = _unit(_matrix(h["vec"]))[order] if len(h) else np.zeros((0, 0))
-    qm = _unit(_matrix(q["vec"]))
+    hids, hm = hids[order], _unit(_matrix(h["vec"]))[order]
+    qids, qm = q["qid"].to_numpy(dtype=object), _unit(_matrix(q["vec"]))
     if qm.shape[1] != hm.shape[1]:
         raise ValueError(f"vector length mismatch: queries {qm.shape[1]}, index {hm.shape[1]}")
-    return q["qid"].to_numpy(dtype=object), hids, _tie_safe(qm @ hm.T)
+    step = max(1, _CHUNK_ENTRIES // len(hids))
+    for lo in range(0, len(qids), step):
+        yield qids[lo : lo + step], hids, _tie_safe(qm[lo : lo + step] @ hm.T)
+
+
+def _same(qids: np.ndarray, hids: np.ndarray) -> np.ndarray:
+    """Where query and item ids are equal, compared as numbers instead of texts."""
+    codes, _ = pd.factorize(np.concatenate([qids, hids]))
+    return codes[: len(qids), None] == codes[None, len(qids) :]
 
 
 def _top_k_kernel(k: int, exclude_self: bool):
     def kernel(q: pd.DataFrame, h: pd.DataFrame) -> pd.DataFrame:
-        if len(q) == 0 or len(h) == 0:
-            return pd.DataFrame({"qid": [], "hid": [], "score": []})
-        qids, hids, s = _scores(q, h)
-        if exclude_self:
-            s = np.where(qids[:, None] == hids[None, :], -np.inf, s)
-        rows, cols, sc, _ = _select_top_k(s, hids, k)
-        keep = np.isfinite(sc)
-        return pd.DataFrame({"qid": qids[rows][keep], "hid": hids[cols][keep], "score": sc[keep]})
+        found = []
+        for qids, hids, s in _scores(q, h):
+            if exclude_self:
+                s[_same(qids, hids)] = -np.inf
+            rows, cols, sc, _ = _select_top_k(s, hids, k)
+            keep = np.isfinite(sc)
+            found.append(pd.DataFrame({"qid": qids[rows[keep]], "hid": hids[cols[keep]], "score": sc[keep]}))
+        return pd.concat(found)
 
     return kernel
 
 
 def _threshold_kernel(threshold: float, upper_only: bool):
     def kernel(q: pd.DataFrame, h: pd.DataFrame) -> pd.DataFrame:
-        if len(q) == 0 or len(h) == 0:
-            return pd.DataFrame({"qid": [], "hid": [], "score": []})
-        qids, hids, s = _scores(q, h)
-        mask = s >= threshold
-        if upper_only:
-            mask &= qids[:, None] < hids[None, :]
-        r, c = np.nonzero(mask)
-        return pd.DataFrame({"qid": qids[r], "hid": hids[c], "score": s[r, c]})
+        found = []
+        for qids, hids, s in _scores(q, h):
+            r, c = np.nonzero(s >= threshold)
+            if upper_only:
+                above = qids[r] < hids[c]
+                r, c = r[above], c[above]
+            found.append(pd.DataFrame({"qid": qids[r], "hid": hids[c], "score": s[r, c]}))
+        return pd.concat(found)
 
     return kernel
 
@@ -158,14 +171,11 @@ def _forest_kernel(threshold: float):
     leaves the block however dense it is. The union of these forests connects exactly
     the nodes that the full edge set connects."""
 
-    def kernel(q: pd.DataFrame, h: pd.DataFrame) -> pd.DataFrame:
-        if len(q) == 0 or len(h) == 0:
-            return pd.DataFrame({"qid": [], "hid": [], "score": []})
-        qids, hids, s = _scores(q, h)
-        mask = (s >= threshold) & (qids[:, None] != hids[None, :])
+    def forest(qids: np.ndarray, hids: np.ndarray, s: np.ndarray) -> pd.DataFrame:
+        mask = (s >= threshold) & ~_same(qids, hids)
         rows, cols = np.flatnonzero(mask.any(axis=1)), np.flatnonzero(mask.any(axis=0))
         if len(rows) == 0:
-            return pd.DataFrame({"qid": [], "hid": [], "score": []})
+            return _EMPTY
         m = mask[np.ix_(rows, cols)]
         nodes = np.unique(np.concatenate([qids[rows], hids[cols]]))
         rq, ch = np.searchsorted(nodes, qids[rows]), np.searchsorted(nodes, hids[cols])
@@ -181,7 +191,7 @@ def _forest_kernel(threshold: float):
         linked = np.flatnonzero(label != np.arange(len(nodes)))
         return pd.DataFrame({"qid": nodes[linked], "hid": nodes[label[linked]], "score": np.ones(len(linked))})
 
-    return kernel
+    return lambda q, h: pd.concat([forest(*part) for part in _scores(q, h)])
 
 
 _EMPTY = pd.DataFrame({"qid": pd.Series([], dtype=object), "hid": pd.Series([], dtype=object), "score": pd.Series([], dtype=float)})
@@ -222,10 +232,6 @@ def _blocked(queries: DataFrame, items: DataFrame, kernel, q_block: int, i_block
     )
 
 
-# Largest index, in bytes of float64 vectors, that is shipped whole to every executor.
-BROADCAST_INDEX_BYTES = 256 * 1024 * 1024
-
-
 def _select_top_k(s: np.ndarray, hids: np.ndarray, k: int):
     """Row-wise top ``k`` of a score matrix, ties to the smaller id (``hids`` sorted).
 
@@ -255,75 +261,21 @@ def _select_top_k(s: np.ndarray, hids: np.ndarray, k: int):
     return r[keep], c[keep], sc[keep], rank[keep] + 1
 
 
-# Score-matrix entries computed at once per Python worker (bounds its memory).
-_CHUNK_ENTRIES = 4_000_000
-
-
-def _broadcast_top_k(queries: DataFrame, items: DataFrame, k: int, exclude_self: bool) -> DataFrame:
-    """Exact top ``k`` with the whole (size-checked) index in every executor."""
-
-    spark = queries.sparkSession
-    local = items.toPandas()
-    order = np.argsort(local["hid"].to_numpy(dtype=object), kind="stable")
-    hids = local["hid"].to_numpy(dtype=object)[order]
-    mat = _unit(_matrix(local["vec"]))[order] if len(local) else np.zeros((0, 0))
-    shared = spark.sparkContext.broadcast((hids, mat))
-    out_schema = T.StructType([*HITS.fields, T.StructField("hit_rank", T.IntegerType())])
-
-    def score(batches):
-        ids, m = shared.value
-        for b in batches:
-            if len(b) == 0 or len(ids) == 0:
-                continue
-            q_all = _unit(_matrix(b["vec"]))
-            if q_all.shape[1] != m.shape[1]:
-                raise ValueError(f"vector length mismatch: queries {q_all.shape[1]}, index {m.shape[1]}")
-            qids_all = b["qid"].to_numpy(dtype=object)
-            step = max(1, _CHUNK_ENTRIES // max(1, len(ids)))
-            for lo in range(0, len(qids_all), step):
-                q, qids = q_all[lo: lo + step], qids_all[lo: lo + step]
-                s = _tie_safe(q @ m.T)
-                if exclude_self:
-                    pos = np.searchsorted(ids, qids)
-                    hit = (pos < len(ids)) & (ids[np.minimum(pos, len(ids) - 1)] == qids)
-                    s[np.flatnonzero(hit), pos[hit]] = -np.inf
-                r, c, sc, rank = _select_top_k(s, ids, k)
-                # A row whose ranks were cut by -inf entries keeps consecutive ranks.
-                keep = np.isfinite(sc)
-                yield pd.DataFrame(
-                    {"qid": qids[r[keep]], "hid": ids[c[keep]], "score": sc[keep], "hit_rank": rank[keep].astype("int32")}
-                )
-
-    return spread(queries.select("qid", "vec")).mapInPandas(score, out_schema).select("qid", "hit_rank", "hid", "score")
-
-
 def exact_top_k(
     queries: DataFrame,
     items: DataFrame,
     k: int,
     exclude_self: bool = False,
     q_block: int = 4096,
-    i_block: int = 16384,
-    broadcast_bytes: int = BROADCAST_INDEX_BYTES,
+    i_block: int = 65536,
 ) -> DataFrame:
     """Exact cosine top ``k``: (qid, hit_rank, hid, score) for queries (qid, vec) over items (hid, vec).
 
     Scores are cosine in double, 0 when a norm is 0; ties go to the smaller ``hid``.
-    ``exclude_self`` drops the item whose id equals the query id.
-
-    When the items' vectors take at most ``broadcast_bytes`` (rows x dimension x 8, checked
-    from counted rows), the index is shipped once to every executor and each query
-    partition is scored against it in place, with no shuffle of queries. Larger indexes
-    use the blocked ``cogroup`` plan described in the module docstring.
+    ``exclude_self`` drops the item whose id equals the query id. Indexes of every size
+    take the blocked plan described in the module docstring; a small one is one block.
     """
-    queries = usable_vectors(queries)
-    items = checkpointed(usable_vectors(items))
-    ni = items.count()
-    first = items.select("vec").limit(1).collect()
-    dim = len(first[0].vec) if first else 0
-    if ni * max(dim, 1) * 8 <= broadcast_bytes:
-        return _broadcast_top_k(queries, items, k, exclude_self)
-    local = _blocked(queries, items, _top_k_kernel(k, exclude_self), q_block, i_block)
+    local = _blocked(usable_vectors(queries), usable_vectors(items), _top_k_kernel(k, exclude_self), q_block, i_block)
     w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("hid").asc())
     return local.withColumn("hit_rank", F.row_number().over(w)).where(F.col("hit_rank") <= k).select(
         "qid", "hit_rank", "hid", "score"
@@ -379,9 +331,11 @@ def similar_images_top3(index: DataFrame, k: int = 3) -> DataFrame:
 # K-means -------------------------------------------------------------------------------------
 
 def _nearest(m: np.ndarray, cm: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    d = ((m[:, None, :] - cm[None, :, :]) ** 2).sum(axis=2)
-    best = np.argmin(d, axis=1)
-    return best, d[np.arange(len(best)), best]
+    """Index and squared distance of each row's nearest centre, for a bounded number of rows at a time."""
+    best, step = np.zeros(len(m), np.int64), max(1, _CHUNK_ENTRIES // cm.size)
+    for lo in range(0, len(m), step):
+        best[lo : lo + step] = ((m[lo : lo + step, None, :] - cm[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    return best, ((m - cm[best]) ** 2).sum(axis=1)
 
 
 def _assigner(centres: np.ndarray, previous: np.ndarray | None = None):
@@ -478,7 +432,7 @@ def approx_top_k(items: DataFrame, k: int, n_cells: int | None = None, n_probe:
     n = pts.count()
     if n == 0:
         return items.sparkSession.createDataFrame([], "qid string, hit_rank int, hid string, score double")
-    cells = n_cells or max(1, min(4096, int(round(math.sqrt(n)))))
+    cells = n_cells or max(1, round(math.sqrt(n)))
     # Seed the quantizer with a hash-spread sample of items, then refine it a few rounds.
     seeds = pts.orderBy(F.xxhash64("id"), "id").limit(cells).select("vec").collect()
     init = np.array([[float(x) for x in r.vec] for r in seeds], dtype=np.float64)

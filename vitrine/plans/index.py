@@ -18,7 +18,7 @@ from vitrine.functions.columns import IMAGE_DIR, image_name, strip_file_scheme,
 from vitrine.operators import images as img
 from vitrine.sources.archives import extract_members
 from vitrine.sources.tables import read_table
-from vitrine.storage import read_or_empty, scratch_dir, write_table
+from vitrine.storage import checkpointed, read_or_empty, scratch_dir, write_table
 
 INDEX_COLUMNS = ["path", "embedding", "image_b64", "encoder_id"]
 INDEX_SCHEMA = T.StructType(
@@ -198,9 +198,7 @@ STATE_SCHEMA = T.StructType(
         T.StructField("src_archive", T.StringType()),
     ]
 )
-COMMITS_SCHEMA = T.StructType(
-    [T.StructField("version", T.LongType()), T.StructField("archive", T.StringType())]
-)
+APPLIED_SCHEMA = T.StructType([T.StructField("archive", T.StringType())])
 
 
 def _state_rows(decoded_files: DataFrame, encoder: Encoder, src_time, src_archive) -> DataFrame:
@@ -219,179 +217,64 @@ def _state_rows(decoded_files: DataFrame, encoder: Encoder, src_time, src_archiv
     return good.unionByName(bad)
 
 
-MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("bucket", T.IntegerType()),
-        T.StructField("data_version", T.LongType()),
-    ]
-)
-
-
 class ArchiveRefresher:
     """Keeps an image index current as zip archives of new and replacement photos arrive.
 
-    Layout under ``root``:
-
-    - ``state/v=<n>/bucket=<b>/``: index state rows, hashed by path into ``buckets``;
-      a version holds only the buckets it changed.
-    - ``manifest/``: for every version, which data version holds each bucket.
-    - ``commits/``: per committed version, the archives it applied.
+    Two Parquet tables under ``root``, both only appended to:
 
-    A version counts only once its commit row exists, so a run stopped before its
-    commit simply redoes that version (rewriting the same partitions); archives
-    already committed are skipped, so each archive is applied at most once. A delivery
-    rewrites only the buckets its photos fall in, not the whole index; size ``buckets``
-    so that one bucket holds on the order of a gigabyte of index state.
+    - ``state``: every image ever delivered, with its vector and the archive it came from;
+    - ``applied``: the archives whose images are all in ``state``.
 
-    Each state row remembers which delivery it came from; a member replaces the
-    indexed image of its path only when it comes from a later archive (modification
-    time, then archive path), and a member that does not decode leaves a tombstone, so
-    the result equals building the index over the folder with all archives unpacked,
-    whatever the arrival order.
+    The current image of a path is the one of its latest delivery (archive time, then
+    archive path; the folder itself ranks lowest), whatever order the archives came in.
+    An image that does not decode hides the earlier ones. So the index equals one built
+    over the folder with all archives unpacked. A run stopped between the two writes is
+    repeated by the next one, and the same rows written again change nothing.
     """
 
-    def __init__(self, spark: SparkSession, root: str, encoder: Encoder, image_dir: str = IMAGE_DIR,
-                 buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str, encoder: Encoder, image_dir: str = IMAGE_DIR):
         self.spark = spark
-        self.root = root.rstrip("/")
         self.encoder = encoder
         self.image_dir = image_dir
-        self.buckets = buckets
-
-    @property
-    def commits_path(self) -> str:
-        return f"{self.root}/commits"
-
-    @property
-    def manifest_path(self) -> str:
-        return f"{self.root}/manifest"
-
-    @property
-    def state_path(self) -> str:
-        return f"{self.root}/state"
-
-    def _bucket(self, path_col: str = "path"):
-        return F.pmod(F.xxhash64(path_col), F.lit(self.buckets)).cast("int")
-
-    def _read(self, path: str, schema: T.StructType) -> DataFrame:
-        return read_or_empty(self.spark, path, schema)
-
-    def commits(self) -> DataFrame:
-        return self._read(self.commits_path, COMMITS_SCHEMA)
-
-    def latest_version(self) -> int | None:
-        return self.commits().agg(F.max("version")).first()[0]
-
-    def manifest(self, version: int) -> dict[int, int]:
-        """Bucket -> data version for a committed version (at most ``buckets`` entries)."""
-        rows = self._read(self.manifest_path, MANIFEST_SCHEMA).where(F.col("version") == version).distinct().collect()
-        return {r.bucket: r.data_version for r in rows}
-
-    def state(self, only_buckets: list[int] | None = None) -> DataFrame:
-        v = self.latest_version()
-        if v is None:
-            raise RuntimeError("index has no committed version; call initialise() first")
-        entries = self.manifest(v)
-        if only_buckets is not None:
-            entries = {b: dv for b, dv in entries.items() if b in set(only_buckets)}
-        full = T.StructType([*STATE_SCHEMA.fields, T.StructField("v", T.LongType()), T.StructField("bucket", T.IntegerType())])
-        df = self._read(self.state_path, full)
-        if not entries:
-            return df.where(F.lit(False)).select(*STATE_SCHEMA.names)
-        # Literal partition predicates, so only the listed (version, bucket) folders are read.
-        pick = None
-        for b, dv in sorted(entries.items()):
-            c = (F.col("v") == dv) & (F.col("bucket") == b)
-            pick = c if pick is None else pick | c
-        return df.where(pick).select(*STATE_SCHEMA.names)
+        self.state_path = f"{root.rstrip('/')}/state"
+        self.applied_path = f"{root.rstrip('/')}/applied"
 
-    def index(self) -> DataFrame:
-        return self.state().where("ok").select(*INDEX_COLUMNS)
-
-    def _write_state(self, rows: DataFrame, version: int) -> None:
-        (
-            rows.select(*STATE_SCHEMA.names)
-            .withColumn("v", F.lit(version).cast("bigint"))
-            .withColumn("bucket", self._bucket())
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("v", "bucket")
-            .parquet(self.state_path)
-        )
+    def applied(self) -> DataFrame:
+        """Archives applied so far; a null stands for the image folder."""
+        return read_or_empty(self.spark, self.applied_path, APPLIED_SCHEMA)
 
-    def _commit(self, version: int, manifest: dict[int, int], archives: DataFrame) -> None:
-        entries = [(version, b, dv) for b, dv in sorted(manifest.items())]
-        write_table(self.spark.createDataFrame(entries, MANIFEST_SCHEMA), self.manifest_path, mode="append")
-        rows = archives.select(F.lit(version).cast("bigint").alias("version"), F.col("archive"))
-        write_table(rows, self.commits_path, mode="append")
+    def index(self) -> DataFrame:
+        """The current image of every path, leaving out those that do not decode."""
+        delivery = F.struct(F.col("src_archive").isNotNull(), "src_time", "src_archive")
+        row = F.struct("ok", *INDEX_COLUMNS[1:])
+        state = read_or_empty(self.spark, self.state_path, STATE_SCHEMA)
+        current = state.groupBy("path").agg(F.max_by(row, delivery).alias("r"))
+        return current.where("r.ok").select("path", *[f"r.{c}" for c in INDEX_COLUMNS[1:]])
 
     def initialise(self, catalog: DataFrame, files: DataFrame) -> None:
-        """Builds version 0 from the image folder (no-op when a version is committed)."""
-        if self.latest_version() is not None:
+        """Takes in the image folder, unless that is done already."""
+        if not self.applied().where("archive is null").isEmpty():
             return
         candidates = indexable_files(catalog, files, self.image_dir)
         rows = _state_rows(candidates, self.encoder, F.lit(None).cast("timestamp"), F.lit(None).cast("string"))
-        self._write_state(rows, 0)
-        self._commit(0, {b: 0 for b in range(self.buckets)}, self.spark.createDataFrame([(None,)], "archive string"))
+        write_table(rows, self.state_path, mode="append")
+        write_table(self.spark.createDataFrame([(None,)], APPLIED_SCHEMA), self.applied_path, mode="append")
 
     def apply(self, catalog: DataFrame, archives: DataFrame, report_path: str | None = None,
               quarantine_path: str | None = None) -> DataFrame:
-        """Applies archives not yet committed; returns the unreadable ones that were skipped."""
-        current_v = self.latest_version()
-        if current_v is None:
-            raise RuntimeError("index has no committed version; call initialise() first")
-        applied = self.commits().where(F.col("archive").isNotNull()).select("archive")
-        fresh = archives.withColumn("archive", strip_file_scheme("path")).join(applied, "archive", "left_anti").drop(
-            "archive"
-        )
-        if fresh.isEmpty():
-            return self.spark.createDataFrame([], "archive string, archive_time timestamp, error string")
+        """Applies archives not yet applied; returns the unreadable ones, which are tried again next time."""
+        done = self.applied().where("archive is not null")
+        fresh = archives.withColumn("archive", strip_file_scheme("path")).join(done, "archive", "left_anti")
         members, unreadable = extract_members(fresh)
-        unreadable = unreadable.checkpoint()
+        unreadable = checkpointed(unreadable)
         if report_path:
             write_table(unreadable, report_path, mode="append")
         wanted = img.catalog_candidates(catalog, self.image_dir).select("path").distinct()
         usable = members.where(top_level_jpg("path", self.image_dir)).join(wanted, "path", "left_semi")
-        incoming = _state_rows(
-            usable.select("path", "content", "archive_time", "archive"),
-            self.encoder,
-            F.col("archive_time"),
-            F.col("archive"),
-        ).checkpoint()
+        incoming = checkpointed(_state_rows(usable, self.encoder, F.col("archive_time"), F.col("archive")))
         if quarantine_path:
             write_table(incoming.where("NOT ok").select("path", "src_archive"), quarantine_path, mode="append")
-        touched = sorted(r[0] for r in incoming.select(self._bucket().alias("b")).distinct().collect())
-        manifest = self.manifest(current_v)
-        new_v = current_v + 1
-        if touched:
-            current = self.state(only_buckets=touched)
-            # Per path keep the row of the latest delivery; the folder itself ranks lowest.
-            rank = F.struct(
-                F.coalesce("src_time", F.lit("0001-01-01").cast("timestamp")), F.coalesce("src_archive", F.lit(""))
-            )
-            both = current.unionByName(incoming).withColumn("rank", rank)
-            value = F.struct(*[c for c in STATE_SCHEMA.names if c != "path"])
-            merged = both.groupBy("path").agg(F.max_by(value, "rank").alias("s")).select("path", "s.*")
-            self._write_state(merged, new_v)
-            manifest.update({b: new_v for b in touched})
-        readable = fresh.select(strip_file_scheme("path").alias("archive")).join(
-            unreadable.select("archive"), "archive", "left_anti"
-        )
-        self._commit(new_v, manifest, readable)
+        readable = checkpointed(fresh.select("archive").distinct().join(unreadable, "archive", "left_anti"))
+        write_table(incoming, self.state_path, mode="append")
+        write_table(readable, self.applied_path, mode="append")
         return unreadable
-
-    def compact(self) -> int:
-        """Rewrites the current state as one new base version holding every bucket.
-
-        Older versions are no longer referenced by the new manifest; readers of the new
-        version touch one folder per bucket. Returns the new version number.
-        """
-        current_v = self.latest_version()
-        if current_v is None:
-            raise RuntimeError("index has no committed version; call initialise() first")
-        state = self.state().checkpoint()
-        new_v = current_v + 1
-        self._write_state(state, new_v)
-        self._commit(new_v, {b: new_v for b in range(self.buckets)}, self.spark.createDataFrame([], "archive string"))
-        return new_v

@@ -173,11 +173,16 @@ def decode_request_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     return srch.decode_request_images(_requests(spark, tables_dir))
 
 
-def _raw_hits(spark: SparkSession, tables_dir: str):
+def _embedded(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Request vectors and the index to search with them."""
     encoder = Hist64Encoder()
     index = index_for_tables(spark, tables_dir, encoder)
     srch.check_encoder(index, encoder.encoder_id)
-    vectors = checkpointed(srch.embed_requests(_requests(spark, tables_dir), encoder))
+    return checkpointed(srch.embed_requests(_requests(spark, tables_dir), encoder)), index
+
+
+def _raw_hits(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    vectors, index = _embedded(spark, tables_dir)
     return vectors, srch.search_paths(vectors, index), index
 
 
@@ -211,7 +216,7 @@ def answer_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every request answered: route, embed, search, attach payloads and product details."""
     from vitrine.plans.details import build_product_details
 
-    vectors, _, index = _raw_hits(spark, tables_dir)
+    vectors, index = _embedded(spark, tables_dir)
     details = build_product_details(read_table(spark, tables_dir, "fashion"), read_table(spark, tables_dir, "product_status"))
     return srch.answer_requests(vectors, index, details)
 

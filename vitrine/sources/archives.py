@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.functions.columns import MEDIA_ROOT, strip_file_scheme
+from vitrine.storage import checkpointed
 
 MEMBER_ROWS = T.StructType(
     [
@@ -32,21 +33,16 @@ MEMBER_ROWS = T.StructType(
 
 
 def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Members of one archive at a time; of a name stored twice in it, the later entry counts."""
     for batch in batches:
-        rows = []
         for archive, mtime, content in zip(batch["archive"], batch["modificationTime"], batch["content"]):
             try:
-                members = []
                 with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    for info in zf.infolist():
-                        if info.is_dir():
-                            continue
-                        data = zf.read(info)
-                        members.append((archive, mtime, info.filename, data, len(data), None))
-                rows.extend(members)
+                    members = {info.filename: zf.read(info) for info in zf.infolist() if not info.is_dir()}
+                rows = [(archive, mtime, name, data, len(data), None) for name, data in members.items()]
             except Exception as exc:  # any failure makes the whole archive unreadable
-                rows.append((archive, mtime, None, None, None, f"{type(exc).__name__}: {exc}"))
-        yield pd.DataFrame(rows, columns=[f.name for f in MEMBER_ROWS.fields])
+                rows = [(archive, mtime, None, None, None, f"{type(exc).__name__}: {exc}")]
+            yield pd.DataFrame(rows, columns=MEMBER_ROWS.names)
 
 
 def unpack_archives(archives: DataFrame) -> DataFrame:
@@ -61,8 +57,9 @@ def extract_members(archives: DataFrame, media_root: str = MEDIA_ROOT) -> tuple[
     When several archives hold the same member name, the member of the archive with
     the latest modification time wins (ties: larger archive path). The pick is an
     aggregation, so a member name repeated across many archives combines map-side.
+    Archives are unpacked once, into a table that both results read.
     """
-    unpacked = unpack_archives(archives)
+    unpacked = checkpointed(unpack_archives(archives))
     ok = unpacked.where(F.col("error").isNull()).withColumn(
         "path", F.concat(F.lit(media_root.rstrip("/") + "/"), F.col("member"))
     )
