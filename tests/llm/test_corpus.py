@@ -51,6 +51,19 @@ def test_large_group_of_near_copies_stays_whole(spark):
     assert {r.component_id for r in got.collect()} == {0}
 
 
+def test_copies_linked_only_to_their_original_stay_with_it(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(400):
+        words = [f"w{k}" for k in range(200)]
+        # Four words far apart differ in each copy: similarity 0.85 to the original, about 0.73 to other copies.
+        for at in range(0 if i == 200 else 4):
+            words[50 * at + int(rng.integers(5, 45))] = f"x{i}_{at}"
+        rows.append((i, " ".join(words)))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.component_id for r in got.collect()} == {0}
+
+
 @settings(deadline=None, max_examples=50)
 @given(st.lists(st.integers(1, 64), max_size=200))
 def test_best_fit_places_every_piece_without_gaps(lengths):
