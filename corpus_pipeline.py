@@ -32,8 +32,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops every near-duplicate but the one with the smallest id."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id")
+    """Drops every near-duplicate but the one with the smallest id, by runs of five words."""
+    copies = near_duplicates(docs, shingle_words=5).where("not kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

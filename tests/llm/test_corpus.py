@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_one_of_each_group
 from vitrine.llm import hmm
 from vitrine.llm.chat import maximal_conversations
 from vitrine.llm.decontaminate import benchmark_passages, least_distance
@@ -64,6 +65,14 @@ def test_copies_linked_only_to_their_original_stay_with_it(spark):
     assert {r.component_id for r in got.collect()} == {0}
 
 
+def test_pipeline_keeps_texts_that_differ_by_runs_of_five_words(spark):
+    words = [f"w{k}" for k in range(200)]
+    # Five changed words: similarity 0.82 by runs of four words, 0.77 by runs of five.
+    changed = [f"x{k}" if k % 40 == 20 else w for k, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed)), (3, " ".join([*words, "end"]))], "doc_id long, text string")
+    assert {r.doc_id for r in keep_one_of_each_group(spark, docs, "").collect()} == {1, 2}
+
+
 @settings(deadline=None, max_examples=50)
 @given(st.lists(st.integers(1, 64), max_size=200))
 def test_best_fit_places_every_piece_without_gaps(lengths):
