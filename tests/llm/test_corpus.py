@@ -124,6 +124,16 @@ def test_language_model_scores_odd_rows(odd_docs, none):
     assert hmm.score(odd_docs, hmm.train(none), ["doc_id"]).where("n_known = 0").count() == len(ODD)
 
 
+def test_word_classes_do_not_depend_on_the_table_of_known_words(spark, odd_docs, monkeypatch):
+    counts = spark.createDataFrame([(b"a", 100_000), (b"b", 40_000), (b"c", 20_000), (b"d", 3)], "word binary, n long")
+    scores = []
+    for known in (200_000, 2, 0):
+        monkeypatch.setattr(hmm, "KNOWN_WORDS", known)
+        assert list(hmm._most_frequent(counts)) == [b"a", b"b", b"c", b"d"][:known]
+        scores.append([r.score for r in hmm.score(odd_docs, hmm.train(odd_docs, rounds=1), ["doc_id"]).orderBy("doc_id").collect()])
+    assert np.allclose(scores[0], scores[1]) and np.allclose(scores[0], scores[2])
+
+
 def test_snapshots_collapse_into_the_longest(spark):
     turns = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "yes?"), (2, 1, "assistant", "yes?"), (3, 0, None, None), (None, 0, "user", "a")]
     got = maximal_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()

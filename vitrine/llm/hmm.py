@@ -57,6 +57,7 @@ class LanguageModel:
     """Latent parameters and class totals on the driver, word counts as a table."""
 
     counts: DataFrame
+    frequent: dict[bytes, int]
     top: dict[bytes, int]
     tokens: int
     distinct: int
@@ -66,9 +67,6 @@ class LanguageModel:
     moves: np.ndarray
     emits: np.ndarray
 
-    def classes(self) -> dict[bytes, int]:
-        return {w: i + 1 for i, w in enumerate(list(self.top)[:OWN_CLASSES])}
-
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows(c: Counter) -> pa.RecordBatch:
@@ -168,8 +166,13 @@ def _expected(batches: Iterator[pa.RecordBatch], recursion: Recursion) -> Iterat
 
 
 def _most_frequent(counts: DataFrame) -> dict[bytes, int]:
-    """At most ``KNOWN_WORDS`` words, most frequent first: all words above the count that keeps to that size."""
-    by_count = counts.groupBy(F.least("n", F.lit(10_000)).alias("n")).agg(F.count(F.lit(1)).alias("words"))
+    """At most ``KNOWN_WORDS`` words, most frequent first: all words above the count that keeps to that size.
+
+    Counts from 10,000 on are told apart by powers of two, so few numbers are collected.
+    """
+    power = F.expr("shiftleft(1L, length(bin(n)) - 1)")
+    step = F.when(F.col("n") < 10_000, F.col("n")).otherwise(F.greatest(power, F.lit(10_000)))
+    by_count = counts.groupBy(step.alias("n")).agg(F.count(F.lit(1)).alias("words"))
     held, least = 0, None
     for n, words_with in by_count.orderBy(F.desc("n")).collect():
         held += words_with
@@ -194,7 +197,8 @@ def train(docs: DataFrame, text_col: str = "text", states: int = STATES, rounds:
     n_texts = texts.count()
     sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
     top = _most_frequent(counts)
-    frequent = {w: i + 1 for i, w in enumerate(list(top)[:OWN_CLASSES])}
+    own = counts.orderBy(F.desc("n"), "word").limit(OWN_CLASSES).collect()
+    frequent = {bytes(r.word): i + 1 for i, r in enumerate(own)}
 
     sized = counts.mapInArrow(lambda it: _class_totals(it, frequent), "class long, n double").groupBy("class").agg(F.sum("n").alias("n"))
     size = np.zeros(CLASSES)
@@ -220,7 +224,7 @@ def train(docs: DataFrame, text_col: str = "text", states: int = STATES, rounds:
         # Each state's classes lean on their usual shares, so none is impossible.
         emits = total[states + states**2 :].reshape(states, CLASSES) + 50 * usual
         start, moves, emits = start / start.sum(), moves / moves.sum(1, keepdims=True), emits / emits.sum(1, keepdims=True)
-    return LanguageModel(counts, top, sums.n + n_texts, sums.v + (n_texts > 0), n_texts, size, start, moves, emits)
+    return LanguageModel(counts, frequent, top, sums.n + n_texts, sums.v + (n_texts > 0), n_texts, size, start, moves, emits)
 
 
 def _scored(batches: Iterator[pa.RecordBatch], model: dict) -> Iterator[pa.RecordBatch]:
@@ -272,7 +276,7 @@ def score(docs: DataFrame, model: LanguageModel, keep: list[str | Column], text_
     for part in docs.sparkSession.createDataFrame([], extra).schema:
         schema = schema.add(part)
     sent = {
-        "frequent": model.classes(),
+        "frequent": model.frequent,
         "recursion": Recursion(model.start, model.moves, model.emits),
         "top": model.top,
         "logs": {w: float(np.log10(n + 1)) for w, n in model.top.items()},
