@@ -186,6 +186,13 @@ def test_edited_passages_are_found(spark, odd_docs):
     assert benchmark_passages(odd_docs, benchmark).count() == 0
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    docs = [(1, "Q: Who wrote Faust? A: Goethe"), (2, "who wrote fausts"), (3, "who wrote fast"), (4, "Who wrote\nFaust"), (5, "awho wrote faust")]
+    benchmark = spark.createDataFrame([(7, "Who wrote Faust?"), (8, "?!")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.edits) for r in benchmark_passages(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()}
+    assert got == {(1, 7, 0), (4, 7, 0)}
+
+
 def test_held_out_languages(spark, sf001, odd_docs):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text", "lang")
     train, test = docs.where("doc_id % 3 > 0"), docs.where("doc_id % 3 = 0")

@@ -6,6 +6,9 @@ all pieces of all items in one pass over a text; around each hit, Myers' bit-par
 algorithm computes the least edit distance between the whole item and the text. Every
 passage within the budget is found, whatever its place and however long the text.
 
+Short items would resemble many texts by chance, so only exact copies of them between
+word boundaries count.
+
 Documents are scanned where they lie. The items are the query set: they are sent to the
 executors in blocks of bounded size, one scan for each block.
 """
@@ -24,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ITEMS_PER_SCAN = 20_000
-LEAST_CHARACTERS = 30
+#: Shorter items are held only where a text has them unchanged, as whole words.
+EDITED_CHARACTERS = 30
 
 
 _MARKS = string.punctuation.encode()
@@ -62,7 +66,7 @@ class PassageFinder:
     """Finds the items that a text holds within each item's edit budget."""
 
     def __init__(self, items: list[tuple[int, str]], edits_percent: int):
-        self._items = [(i, t, len(t) * edits_percent // 100) for i, t in items if len(t) >= LEAST_CHARACTERS]
+        self._items = [(i, t, len(t) * edits_percent // 100 if len(t) >= EDITED_CHARACTERS else 0) for i, t in items if t]
         pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for n, (_, text, budget) in enumerate(self._items):
             cuts = [len(text) * k // (budget + 1) for k in range(budget + 2)]
@@ -88,6 +92,8 @@ class PassageFinder:
                 item, passage, budget = self._items[n]
                 if found.get(item) == 0:
                     continue
+                if len(passage) < EDITED_CHARACTERS and (text[max(0, start - 1) : start].strip() or text[end + 1 : end + 2].strip()):
+                    continue
                 near = text[max(0, start - budget) : max(0, start + len(passage) + budget)]
                 edits = 0 if passage in near else least_distance(passage, near)
                 if edits <= budget:
@@ -122,8 +128,8 @@ def benchmark_passages(
 
     An item counts as held when some part of the text differs from it by at most
     ``edits_percent`` of its length in character edits. Items of fewer than
-    ``LEAST_CHARACTERS`` characters, null ones included, are too short to tell a copy
-    from chance and are never reported; null or empty texts hold nothing. Items that
+    ``EDITED_CHARACTERS`` characters must occur unchanged and as whole words. Null items
+    and those without a word are never reported; null or empty texts hold nothing. Items that
     repeat an id count as one item with several wordings. Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
