@@ -17,6 +17,7 @@ from vitrine.llm.neardup import near_duplicates
 from vitrine.llm.packing import pack_documents
 from vitrine.llm.pii import KINDS, find_personal_data, train_span_classifier
 from vitrine.llm.quality import clean_by_lines
+from vitrine.llm.substrings import remove_repeats
 from vitrine.llm.tokenfiles import read_token_files, write_token_files
 from vitrine.llm.tokens import tokenizer_file
 from vitrine.llm.urls import judge_urls
@@ -111,3 +112,16 @@ def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_dir(spark, "token-files")
     write_token_files(table(spark, tables_dir, "documents"), path, tokenizer_file(WORD_TOKENIZER))
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 200 bytes that occur more than once, and a digest of the rest."""
+    found = remove_repeats(table(spark, tables_dir, "documents"), ["doc_id"], length=200)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["to"] - s["from"])
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_text", 256).alias("kept_sha256"),
+    )

@@ -6,8 +6,12 @@ lower-cased. On UTF-8 bytes that is exactly ``lower().split()``.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 
@@ -43,3 +47,13 @@ def shingles(ws: list[bytes], size: int) -> np.ndarray:
     for k in range(1, size):
         run = run * np.uint64(0x9E3779B97F4A7C15) + h[k : k + n]
     return np.unique(mixed(run))
+
+
+def slices(batch: pa.RecordBatch, column: int, size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """Cuts a batch so that a column's values take about ``size`` bytes in each part, or a part has one row."""
+    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy()
+    part = np.cumsum(lengths, dtype=np.int64) // size
+    cuts = np.concatenate([[0], np.flatnonzero(np.diff(part)) + 1, [len(part)]]).tolist()
+    for a, b in pairwise(cuts):
+        if b > a:
+            yield batch.slice(a, b - a)
