@@ -92,6 +92,11 @@ def _pieces(batches: Iterator[pa.RecordBatch], length: int, anchor: int) -> Iter
 
 
 def _written(df: DataFrame) -> DataFrame:
+    """The table stored and read again, so that joins with it can split a crowded key, and nothing before it runs twice.
+
+    Spark deletes the shuffle files of earlier steps only when the JVM has collected their plans.
+    """
+    df.sparkSession.sparkContext._jvm.System.gc()
     path = scratch_dir(df.sparkSession, "repeats")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -103,14 +108,14 @@ def repeated_spans(texts: DataFrame, length: int, anchor: int, crowd: int = CROW
     ``spans`` holds lists [from, to, from, to, ...] of bytes, which may overlap.
     """
     cut = texts.mapInArrow(lambda it: _pieces(it, length, anchor), "id long, start int, size int, key long, piece long, n long")
-    cut = _written(cut)
-    shared = cut.groupBy("key").agg(F.sum("n").alias("times")).where("times > 1").select("key")
-    shared = _written(cut.join(shared, "key"))
+    # Cutting again is cheaper than storing pieces that mostly occur once.
+    keys = _written(cut.groupBy("key").agg(F.sum("n").alias("times")).where("times > 1").select("key"))
+    shared = _written(cut.join(keys, "key"))
     units = shared.groupBy("key", "piece").agg(
         F.sum("n").alias("n"), F.first("size").alias("size"), F.min("id").alias("id"), F.min_by("start", "id").alias("start")
     )
     units = _written(units)
-    crowded = units.groupBy("key").count().where(F.col("count") > crowd).select("key")
+    crowded = _written(units.groupBy("key").count().where(F.col("count") > crowd).select("key"))
     wanted = units.groupBy("id").agg(F.collect_list(F.struct("key", "piece", "n", "start", "size")).alias("wanted"))
 
     def taken(unit: Column) -> Column:
@@ -128,7 +133,7 @@ def repeated_spans(texts: DataFrame, length: int, anchor: int, crowd: int = CROW
         longer = longer.select("id", F.explode("spans").alias("spans"))
         dense = units.join(crowded, "key", "left_semi").select("key", "piece", unit.alias("id"))
         repeats = repeats.unionByName(dense.join(longer, "id").select("key", "piece", "spans"))
-    placed = shared.join(repeats.where(F.size("spans") > 0), ["key", "piece"])
+    placed = shared.join(_written(repeats.where(F.size("spans") > 0)), ["key", "piece"])
     moved = F.transform("spans", lambda at: at + F.col("start"))
     return placed.groupBy("id").agg(F.collect_set(moved).alias("spans"))
 
