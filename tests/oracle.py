@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["fashion", "product_status", "image_files", "image_archives", "image_embeddings", "search_requests"]
+TABLES = ["fashion", "product_status", "image_files", "image_archives", "image_embeddings", "search_requests", "search_clicks"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

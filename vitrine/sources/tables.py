@@ -72,6 +72,15 @@ SEARCH_REQUESTS = T.StructType(
     ]
 )
 
+SEARCH_CLICKS = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("ProductId", T.LongType()),
+        T.StructField("action", T.StringType()),
+        T.StructField("acted_at", T.TimestampType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "fashion": FASHION,
     "product_status": PRODUCT_STATUS,
@@ -79,6 +88,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "image_archives": BINARY_FILES,
     "image_embeddings": IMAGE_EMBEDDINGS,
     "search_requests": SEARCH_REQUESTS,
+    "search_clicks": SEARCH_CLICKS,
 }
 
 
