@@ -1,8 +1,8 @@
 """Image folder and index jobs: each takes a session and the folder holding the raw tables.
 
 ``image_files`` and ``image_archives`` are stored listings in Spark's binaryFile layout;
-in production the same operators run on ``spark.read.format("binaryFile")`` of the
-image folder (see :mod:`vitrine.sources.folders`). ``*_SQL`` constants state results
+in production the same operators run on the image folder itself (see
+:mod:`vitrine.sources.folders`). ``*_SQL`` constants state results
 in plain SQL over the raw tables for the test suite.
 """
 
@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.encoders import Hist64Encoder
+from vitrine.functions.columns import MEDIA_ROOT, strip_file_scheme
 from vitrine.operators import images as ops
 from vitrine.plans import index as idx
 from vitrine.sources.archives import extract_members
+from vitrine.sources.folders import file_digests, write_files
 from vitrine.sources.tables import read_table
 from vitrine.storage import scratch_dir, write_table
 
@@ -184,6 +186,23 @@ def extract_image_archives(spark: SparkSession, tables_dir: str, output_path: st
     return spark.read.parquet(output_path)
 
 
+def update_image_folder(spark: SparkSession, tables_dir: str, folder: str | None = None, report_path: str | None = None) -> DataFrame:
+    """Restores the image folder as real files, unpacks all archives over it and reads back what is there.
+
+    Returns path (as in the production folder), length and sha256 of every file. Unreadable
+    archives and files that could not be written are reported with their reason.
+    """
+    folder = folder or scratch_dir(spark, "image-folder")
+    report_path = report_path or folder.rstrip("/") + "_refused"
+    files = read_table(spark, tables_dir, "image_files").select(strip_file_scheme("path").alias("path"), "content")
+    refused = write_files(files, MEDIA_ROOT, folder)
+    members, unreadable = extract_members(read_table(spark, tables_dir, "image_archives"))
+    refused = refused.unionByName(write_files(members, MEDIA_ROOT, folder))
+    write_table(refused.unionByName(unreadable.select(F.col("archive").alias("path"), "error")), report_path)
+    found = file_digests(spark, folder)
+    return found.withColumn("path", F.concat(F.lit(MEDIA_ROOT), F.substring("path", len(folder.rstrip("/")) + 1, 1 << 30)))
+
+
 def refresh_index_from_archives(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Builds the index from the folder, then applies every archive delivery once."""
     root = root or scratch_dir(spark, "index-refresh")

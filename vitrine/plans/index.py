@@ -99,8 +99,7 @@ def build_index_from_folder(
 ) -> DataFrame:
     """Batch entry point: image folder on storage, catalog table name, encoder and output.
 
-    The folder is listed with Spark's binaryFile source (recursively, so the listing
-    rules decide what is top level); paths are compared without their ``file:`` scheme.
+    The folder is listed whole, names that start with ``_`` included.
     """
     from vitrine.sources.folders import read_binary_files
 
@@ -121,12 +120,15 @@ def index_for_tables(
 ) -> DataFrame:
     """The index of the catalog and image listing stored under ``tables_dir``.
 
-    Built once per session and tables folder into the shared checkpoint area, then
+    Built once per session and state of both tables into the shared checkpoint area, then
     read back; later searches in the same session reuse the written table. ``rebuild``
-    builds it anew from the tables as they are now, for them to use from then on.
+    builds it anew in any case.
     """
     encoder = encoder or Hist64Encoder()
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), encoder.encoder_id)
+    catalog = read_table(spark, tables_dir, "fashion").agg(F.count(F.lit(1)), F.max("ingested_at"))
+    files = read_table(spark, tables_dir, "image_files").agg(F.count(F.lit(1)), F.max("modificationTime"), F.sum("length"))
+    state = (*catalog.first(), *files.first())
+    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), encoder.encoder_id, state)
     path = _BUILT.get(key)
     if path is None or rebuild:
         path = scratch_dir(spark, "image-index")

@@ -55,22 +55,16 @@ def extract_members(archives: DataFrame, media_root: str = MEDIA_ROOT) -> tuple[
     """(members, unreadable): readable members keyed by target path, and the failed archives.
 
     When several archives hold the same member name, the member of the archive with
-    the latest modification time wins (ties: larger archive path). The pick is an
-    aggregation, so a member name repeated across many archives combines map-side.
+    the latest modification time wins (ties: larger archive path).
     Archives are unpacked once, into a table that both results read.
     """
     unpacked = checkpointed(unpack_archives(archives))
     ok = unpacked.where(F.col("error").isNull()).withColumn(
         "path", F.concat(F.lit(media_root.rstrip("/") + "/"), F.col("member"))
     )
-    winner = F.max(F.struct("archive_time", "archive", "member", "content", "length")).alias("w")
-    members = ok.groupBy("path").agg(winner).select(
-        F.col("w.archive").alias("archive"),
-        F.col("w.member").alias("member"),
-        "path",
-        F.col("w.content").alias("content"),
-        F.col("w.length").alias("length"),
-        F.col("w.archive_time").alias("archive_time"),
-    )
+    # Names and times decide; the bytes stay where they are unless very many members were replaced.
+    latest = ok.groupBy("path").agg(F.max(F.struct("archive_time", "archive")).alias("w"), F.count(F.lit(1)).alias("copies"))
+    replaced = ok.select("path", "archive").join(latest.where("copies > 1"), "path").where("archive <> w.archive").select("path", "archive")
+    members = ok.join(replaced, ["path", "archive"], "left_anti").select("archive", "member", "path", "content", "length", "archive_time")
     unreadable = unpacked.where(F.col("error").isNotNull()).select("archive", "archive_time", "error")
     return members, unreadable
