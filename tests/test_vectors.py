@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from vitrine.operators import vectors as ops
+from vitrine.operators.pivots import near_pairs
 
 
 def brute_top_k(qs, items, k, exclude_self=False):
@@ -115,7 +116,7 @@ def test_top_k_is_prefix_of_top_k_plus_one(spark):
 def test_pairs_above_threshold(spark):
     items = [("a", [1.0, 0.0]), ("b", [1.0, 0.001]), ("c", [0.0, 1.0]), ("d", [0.99, 0.0])]
     df = spark.createDataFrame(items, "hid string, vec array<float>")
-    pairs = {(r.qid, r.hid) for r in ops.pairs_above(df, 0.99, q_block=1, i_block=2).collect()}
+    pairs = {(r.qid, r.hid) for r in near_pairs(df, 0.99, ops._threshold_kernel(0.99, True), block=1).collect()}
     assert pairs == {("a", "b"), ("a", "d"), ("b", "d")}
 
 
@@ -220,7 +221,7 @@ def test_groups_from_forests_match_pairs_on_dense_blocks(spark):
     rows = [(f"dup{i:02d}", [1.0, 0.0, 0.0]) for i in range(12)]
     rows += [("a", [0.0, 1.0, 0.0]), ("b", [0.0, 1.0, 0.12]), ("c", [0.0, 1.0, 0.24]), ("z", [0.0, 0.0, 1.0])]
     df = spark.createDataFrame(rows, "Path string, embedding array<float>")
-    got = {r.Path: (r.group_id, r.group_size) for r in ops.near_duplicate_image_groups(df, 0.99, q_block=3, i_block=5).collect()}
+    got = {r.Path: (r.group_id, r.group_size) for r in ops.near_duplicate_image_groups(df, 0.99, block=3).collect()}
     assert {p: g for p, g in got.items()} == {
         **{f"dup{i:02d}": ("dup00", 12) for i in range(12)},
         "a": ("a", 3), "b": ("a", 3), "c": ("a", 3),

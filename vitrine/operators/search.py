@@ -21,8 +21,11 @@ from vitrine.functions.columns import (
     product_id_from_name,
 )
 from vitrine.jvm import DECODE_FN, ensure_codec
+from vitrine.operators.lookup import spread_lookup
+from vitrine.operators.pivots import nearest
 from vitrine.operators.requests import first_deliveries
 from vitrine.operators.vectors import exact_top_k
+from vitrine.storage import checkpointed
 
 
 class EncoderMismatch(RuntimeError):
@@ -81,13 +84,20 @@ def check_encoder(index: DataFrame, encoder_id: str) -> None:
 
 
 def search_paths(request_vectors: DataFrame, index: DataFrame, k: int = 3) -> DataFrame:
-    """(request_id, hit_rank, path, score): the ``k`` best images per request; raw scores."""
-    q = request_vectors.where(F.col("error").isNull()).select(
-        F.col("request_id").cast("string").alias("qid"), F.col("embedding").alias("vec")
-    )
+    """(request_id, hit_rank, path, score): the ``k`` best images per request; raw scores.
+
+    Many requests share a vector (texts that name the same colours, repeated photos), so each
+    distinct one is searched once and its hits are handed to all its requests. The result is
+    stored, as jobs join it more than once.
+    """
+    usable = request_vectors.where(F.col("error").isNull() & F.col("embedding").isNotNull())
+    same = F.concat_ws(":", F.xxhash64("embedding"), F.xxhash64("embedding", F.lit(1)))
+    asked = checkpointed(usable.select("request_id", same.alias("qid"), F.col("embedding").alias("vec")))
+    distinct = asked.groupBy("qid").agg(F.first("vec").alias("vec"))
     items = index.select(F.col("path").alias("hid"), F.col("embedding").alias("vec"))
-    hits = exact_top_k(q, items, k)
-    return hits.select(F.col("qid").cast("bigint").alias("request_id"), F.col("hit_rank").cast("int"), F.col("hid").alias("path"), "score")
+    hits = checkpointed(nearest(distinct, items, k))
+    found = spread_lookup(asked.select("request_id", "qid"), hits, "qid", by="request_id").where(F.col("hid").isNotNull())
+    return checkpointed(found.select("request_id", F.col("hit_rank").cast("int"), F.col("hid").alias("path"), "score"))
 
 
 def rounded(hits: DataFrame) -> DataFrame:
@@ -96,7 +106,7 @@ def rounded(hits: DataFrame) -> DataFrame:
 
 def attach_payloads(hits: DataFrame, index: DataFrame) -> DataFrame:
     """Joins each hit to the payload of its path (after top-k, so only hits carry payloads)."""
-    return hits.join(index.select("path", "image_b64"), "path", "left").select(
+    return spread_lookup(hits, index.select("path", "image_b64"), "path", by="request_id").select(
         "request_id", "hit_rank", image_name("path").alias("image_name"), "image_b64"
     )
 
@@ -164,10 +174,11 @@ def answer_requests(request_vectors: DataFrame, index: DataFrame, details: DataF
     clients expect. Requests that could not be embedded get ``error`` and no response.
     """
     hits = search_paths(request_vectors, index, k)
-    with_payload = hits.join(index.select("path", "image_b64"), "path", "left")
     info_cols = [c for c in details.columns if c != "ProductId"]
     det = details.select("ProductId", F.struct(*info_cols).alias("info"))
-    enriched = with_payload.withColumn("ProductId", product_id_from_name(image_name("path"))).join(det, "ProductId", "left")
+    # One lookup brings payload and details, so a popular image is dealt over tasks once.
+    found = index.select("path", "image_b64", product_id_from_name(image_name("path")).alias("ProductId")).join(det, "ProductId", "left")
+    enriched = spread_lookup(hits, found.drop("ProductId"), "path", by="request_id")
     per_req = enriched.groupBy("request_id").agg(
         F.array_sort(F.collect_list(F.struct("hit_rank", image_name("path").alias("name"), "image_b64", "info"))).alias("h")
     )

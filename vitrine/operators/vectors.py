@@ -282,17 +282,13 @@ def exact_top_k(
     )
 
 
-def pairs_above(items: DataFrame, threshold: float, q_block: int = 4096, i_block: int = 16384) -> DataFrame:
-    """Unordered pairs (qid < hid) of items whose cosine is at least ``threshold``."""
-    items = usable_vectors(items)
-    return _blocked(items.select(F.col("hid").alias("qid"), "vec"), items, _threshold_kernel(threshold, True), q_block, i_block)
-
-
 # Near duplicates and components -----------------------------------------------------------
 
 def near_duplicate_images(index: DataFrame, threshold: float = 0.99) -> DataFrame:
+    from vitrine.operators.pivots import near_pairs
+
     items = index.select(F.col("Path").alias("hid"), F.col("embedding").alias("vec"))
-    pairs = pairs_above(items, threshold)
+    pairs = near_pairs(items, threshold, _threshold_kernel(threshold, True))
     return pairs.select(
         F.col("qid").alias("path_a"),
         F.col("hid").alias("path_b"),
@@ -302,15 +298,16 @@ def near_duplicate_images(index: DataFrame, threshold: float = 0.99) -> DataFram
     )
 
 
-def near_duplicate_image_groups(index: DataFrame, threshold: float = 0.99, q_block: int = 4096,
-                                i_block: int = 16384) -> DataFrame:
+def near_duplicate_image_groups(index: DataFrame, threshold: float = 0.99, block: int = 4096) -> DataFrame:
     """Groups of images joined by chains of near-identical vectors (cosine >= ``threshold``).
 
     Blocks of the similarity matrix emit spanning forests instead of every pair, so a
     photo reused thousands of times yields a few thousand edges, not millions of pairs.
     """
-    items = usable_vectors(index.select(F.col("Path").alias("hid"), F.col("embedding").alias("vec")))
-    forest = _blocked(items.select(F.col("hid").alias("qid"), "vec"), items, _forest_kernel(threshold), q_block, i_block)
+    from vitrine.operators.pivots import near_pairs
+
+    items = index.select(F.col("Path").alias("hid"), F.col("embedding").alias("vec"))
+    forest = near_pairs(items, threshold, _forest_kernel(threshold), block)
     comps = connected_components(forest.select(F.col("qid").alias("src"), F.col("hid").alias("dst")))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return comps.join(sizes, "component").select(
@@ -321,8 +318,10 @@ def near_duplicate_image_groups(index: DataFrame, threshold: float = 0.99, q_blo
 # Similar images ----------------------------------------------------------------------------
 
 def similar_images_top3(index: DataFrame, k: int = 3) -> DataFrame:
+    from vitrine.operators.pivots import nearest
+
     items = index.select(F.col("Path").alias("hid"), F.col("embedding").alias("vec"))
-    hits = exact_top_k(items.select(F.col("hid").alias("qid"), "vec"), items, k, exclude_self=True)
+    hits = nearest(items.select(F.col("hid").alias("qid"), "vec"), items, k, exclude_self=True)
     return hits.select(
         F.col("qid").alias("Path"), "hit_rank", F.col("hid").alias("neighbour"), F.round("score", 6).alias("score")
     )

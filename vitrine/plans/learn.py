@@ -6,8 +6,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.operators import intent
 from vitrine.operators import learn as ops
 from vitrine.operators.catalog import latest_per_product
+from vitrine.operators.requests import text_queries
 from vitrine.operators.stock import dedupe_status_rows
 from vitrine.operators.vectors import stored_index
 from vitrine.sources.tables import read_table
@@ -41,3 +43,13 @@ def predict_stockout_next_week(spark: SparkSession, tables_dir: str, model_dir:
     out, auc = ops.predict_stockout_next_week(facts, _model_dir(spark, "stockout", model_dir))
     EVALUATIONS["predict_stockout_next_week"] = {"held_out_auc": auc}
     return out
+
+
+def predict_query_product_type(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The product type that each text query in the log means, learned from clicks."""
+    queries = text_queries(read_table(spark, tables_dir, "search_requests"))
+    products = latest_per_product(read_table(spark, tables_dir, "fashion"))
+    clicks = read_table(spark, tables_dir, "search_clicks")
+    out, shares = intent.predict_query_type(queries, clicks, products, _model_dir(spark, "query-type", model_dir))
+    EVALUATIONS["predict_query_product_type"] = shares
+    return out

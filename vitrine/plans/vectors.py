@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from vitrine.encoders import Hist64Encoder
 from vitrine.operators import search as srch
+from vitrine.operators import substitutes
 from vitrine.operators import vectors as ops
 from vitrine.operators.catalog import latest_per_product
-from vitrine.operators.stock import dedupe_status_rows
+from vitrine.operators.stock import dedupe_status_rows, latest_week_rows
 from vitrine.plans.index import index_for_tables
 from vitrine.sources.tables import read_table
 from vitrine.storage import checkpointed, write_table
@@ -128,6 +129,12 @@ def kmeans_image_clusters(spark: SparkSession, tables_dir: str, k: int = 16) ->
     return ops.kmeans(pts, k).select(F.col("id").alias("Path"), "cluster", "distance")
 
 
+def out_of_stock_substitutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products in stock to offer for each product that is out of stock now, by the look of their photos."""
+    stock = latest_week_rows(dedupe_status_rows(read_table(spark, tables_dir, "product_status")))
+    return substitutes.out_of_stock_substitutes(_index(spark, tables_dir), _catalog_latest(spark, tables_dir), stock)
+
+
 def _catalog_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_per_product(read_table(spark, tables_dir, "fashion"))
 
@@ -281,3 +288,27 @@ SELECT colour, coalesce(n_requests, 0) AS n_requests, coalesce(n_products, 0) AS
        coalesce(n_oos, 0) AS n_oos
 FROM colours LEFT JOIN demand USING (colour) LEFT JOIN supply USING (colour)
 """
+
+OUT_OF_STOCK_SUBSTITUTES_SQL = f"""
+WITH {STORED_INDEX_CTE},
+photos AS (
+  SELECT TRY_CAST(CASE WHEN regexp_matches(split_part(regexp_extract(Path, '[^/]*$'), '.', 1), '^[0-9]+$')
+                       THEN split_part(regexp_extract(Path, '[^/]*$'), '.', 1) END AS BIGINT) AS ProductId, embedding FROM idx),
+types AS (
+  SELECT ProductId, ProductType FROM fashion
+  QUALIFY row_number() OVER (PARTITION BY ProductId ORDER BY ingested_at DESC, ProductTitle DESC NULLS LAST) = 1),
+facts AS (
+  SELECT * FROM product_status
+  QUALIFY row_number() OVER (PARTITION BY ProductId, Week
+            ORDER BY loaded_at DESC, units_sold DESC NULLS LAST, units_onhand DESC NULLS LAST,
+                     status DESC NULLS LAST, OOS DESC NULLS LAST) = 1),
+now AS (SELECT ProductId, OOS FROM facts QUALIFY row_number() OVER (PARTITION BY ProductId ORDER BY Week DESC) = 1),
+known AS (SELECT * FROM photos JOIN types USING (ProductId) JOIN now USING (ProductId)),
+s AS (SELECT a.ProductId, b.ProductId AS substitute,
+             round(max(CASE WHEN list_dot_product(a.embedding::DOUBLE[], a.embedding::DOUBLE[]) = 0
+                              OR list_dot_product(b.embedding::DOUBLE[], b.embedding::DOUBLE[]) = 0 THEN 0.0
+                            ELSE list_cosine_similarity(a.embedding::DOUBLE[], b.embedding::DOUBLE[]) END), 6) AS score
+      FROM known a JOIN known b ON a.ProductType = b.ProductType AND a.OOS = 1 AND b.OOS = 0 GROUP BY ALL)
+SELECT ProductId, row_number() OVER (PARTITION BY ProductId ORDER BY score DESC, substitute)::INT AS hit_rank, substitute, score
+FROM s QUALIFY hit_rank <= 3
+"""
