@@ -34,10 +34,15 @@ def letter_codes() -> np.ndarray:
         if c.isalpha():
             low = ord(c.lower()[0])
             codes[p] = low - 96 if 97 <= low <= 122 else 27 + low % (LETTERS - 27)
-    codes[65_536] = 27
     return codes
 
 
+@lru_cache(maxsize=10_000)
+def rare_code(point: int) -> int:
+    """The code of a code point from 65,536 on: one for all letters, none for pictures and signs."""
+    return 27 if chr(point).isalpha() else 0
+
+
 @lru_cache(maxsize=1)
 def run_vectors() -> np.ndarray:
     """The bound vector of every run of three letters, one row per run number."""
@@ -50,6 +55,8 @@ def runs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Numbers and counts of the runs of three around each letter; a text's ends count as gaps."""
     points = np.frombuffer((text or "").encode("utf-32-le", "replace"), np.uint32)
     codes = np.concatenate([[0], letter_codes()[np.minimum(points, 65_536)], [0]])
+    for i in np.flatnonzero(points > 65_535).tolist():
+        codes[i + 1] = rare_code(int(points[i]))
     found = (codes[:-2] * LETTERS + codes[1:-1]) * LETTERS + codes[2:]
     return np.unique(found[codes[1:-1] > 0], return_counts=True)
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.tokens import word_tokenizer
 
-GROUP_TOKENS = 8_000_000
+GROUP_TOKENS = 4_000_000
 
 
 class OpenWindows:
@@ -85,16 +85,16 @@ def _packed(batches: Iterator[pa.RecordBatch], tokenizer: str, window: int, end_
     def group(ids: list, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
         nonlocal next_sequence
         doc = [(i, s) for i, t in enumerate(texts) for s in range(0, len(t) // 4, window)]
-        pieces = [texts[i][4 * s : 4 * (s + window)] for i, s in doc]
-        at, offset, used = best_fit(np.array([len(p) // 4 for p in pieces], np.int64), window)
+        lengths = np.array([min(len(texts[i]) // 4 - s, window) for i, s in doc], np.int64)
+        at, offset, used = best_fit(lengths, window)
         for k in range(0, len(doc), 4096):
             part = doc[k : k + 4096]
             yield pa.record_batch(
                 {
                     "doc_id": pa.array([ids[i] for i, _ in part], pa.int64()),
                     "start": pa.array([s for _, s in part], pa.int64()),
-                    "length": pa.array([len(p) // 4 for p in pieces[k : k + 4096]], pa.int64()),
-                    "ids": pa.array(pieces[k : k + 4096], pa.binary()),
+                    "length": pa.array(lengths[k : k + 4096]),
+                    "ids": pa.array([texts[i][4 * s : 4 * (s + window)] for i, s in part], pa.binary()),
                     "doc_tokens": pa.array([len(texts[i]) // 4 for i, _ in part], pa.int64()),
                     "sequence_id": pa.array(at[k : k + 4096] + next_sequence),
                     "offset": pa.array(offset[k : k + 4096]),

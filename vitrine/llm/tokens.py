@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 2_000_000
+CACHED_WORDS = 500_000
 MARKS = b".,;:!?#$%&*|"
 #: Stands between words that are encoded together; words that hold it are encoded alone.
 BETWEEN = b"~"
