@@ -20,34 +20,40 @@ from vitrine.llm.queries import WORD_TOKENIZER
 from vitrine.llm.tokens import tokenizer_file
 from vitrine.storage import scratch_dir
 
-#: Below this cosine a text of some length resembles no language: tables of signs, one word over and over.
-LEAST_SCORE, SCORED_CHARACTERS = 0.3, 400
+#: A long text with a cosine below this resembles no language: tables of signs, one word over and over.
+#: A text of ``HALF_LENGTH`` characters is asked for half as much, as short texts resemble their language less.
+LEAST_SCORE, HALF_LENGTH = 0.3, 200
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Rejects texts in no language: without letters, or long and unlike every language's profile."""
-    found = identify_languages(docs, language_profiles(docs), docs.columns)
-    alien = (F.col("score") < LEAST_SCORE) & (F.length("text") >= SCORED_CHARACTERS)
-    return found.where((F.col("lang_pred") != "und") & ~alien).select(*docs.columns)
+    """Rejects texts in no language: null, without letters, or less like every profile than their length allows."""
+    found = identify_languages(docs, language_profiles(docs), [F.struct("*").alias("document")])
+    n = F.length("document.text")
+    return found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_SCORE * n / (n + HALF_LENGTH))).select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops every near-duplicate but the one with the smallest id, by runs of five words."""
+    """Drops every near-duplicate but the one with the smallest id, by runs of five words.
+
+    Rows with that id all stay; texts without words have no duplicates.
+    """
     copies = near_duplicates(docs, shingle_words=5).where("not kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_holders(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that hold a benchmark item, so models can't learn the answers."""
+    """Drops documents that hold a benchmark item, so models can't learn the answers. Empty texts stay."""
     leaks = benchmark_passages(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet")).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replaces personal data by its kind, and counts the characters anew."""
-    others = [c for c in docs.columns if c not in ("text", "n_chars")]
-    masked = find_personal_data(docs, train_span_classifier(docs), others).withColumnRenamed("masked_text", "text")
-    return masked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Replaces personal data by its kind, and counts the characters anew. A null text stays null."""
+    others = F.struct(*(c for c in docs.columns if c not in ("text", "n_chars"))).alias("document")
+    masked = find_personal_data(docs, train_span_classifier(docs), [others])
+    text = F.col("masked_text")
+    made = masked.select("document.*", text.alias("text"), F.length(text).cast("long").alias("n_chars"))
+    return made.select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
