@@ -8,6 +8,11 @@ joins to broadcast when one side turns out small at run time.
 from __future__ import annotations
 
 import math
+import os
+import shutil
+import tempfile
+
+from pyspark.sql import SparkSession
 
 MB = 1024 * 1024
 
@@ -38,3 +43,12 @@ def apply(spark, settings: dict[str, str]) -> None:
     """Sets runtime SQL settings on an existing session."""
     for k, v in settings.items():
         spark.conf.set(k, v)
+
+
+def ship(spark: SparkSession) -> str:
+    """Sends the library to executors that don't have it installed; returns the archive sent."""
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="vitrine-package-"), "vitrine")
+    path = shutil.make_archive(archive, "zip", os.path.dirname(package), os.path.basename(package))
+    spark.sparkContext.addPyFile(path)
+    return path
