@@ -22,31 +22,25 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(smallest.withColumnRenamed("least", "b")).distinct()
 
 
+def _tangled(edges: DataFrame) -> bool:
+    """Whether a node has two smaller neighbours, or both a smaller and a larger one."""
+    sides = edges.select("a", F.lit(2).alias("n")).unionByName(edges.select(F.col("b").alias("a"), F.lit(1).alias("n")).distinct())
+    return not sides.groupBy("a").agg(F.sum("n").alias("n")).where("n > 2").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node on an edge (``src``, ``dst``); component is its smallest node.
 
-    Alternates two star contractions until no edge changes: each halves the distance
-    to the smallest node of long chains, so the number of rounds grows with the
-    logarithm of the longest chain. No round holds a component in one task: a node's
+    Alternates two star contractions until every edge leads to a smallest node: each
+    halves the distance to the smallest node of long chains, so the number of rounds
+    grows with the logarithm of the longest chain. No round holds a component in one task: a node's
     neighbours are reduced to their minimum before they are shuffled, and joins on a
     popular node can be split by adaptive execution. Rows with a null end are ignored.
     """
-    edges = checkpointed(edges.select("src", "dst").where("src is not null and dst is not null"))
-    now = checkpointed(
-        edges.where("src <> dst").select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct()
-    )
-
-    def state(df: DataFrame):
-        return df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-
-    before = state(now)
-    while before[0]:
+    edges = edges.where("src is not null and dst is not null")
+    edges = checkpointed(edges.select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct())
+    now = edges.where("a <> b")
+    while _tangled(now):
         now = checkpointed(_small_star(_large_star(now)))
-        after = state(now)
-        if after == before:
-            break
-        before = after
-    ends = now.select("b").distinct().select(F.col("b").alias("node"), F.col("b").alias("component"))
-    alone = edges.where("src = dst").select(F.col("src").alias("node"), F.col("src").alias("component"))
-    labels = now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(ends).unionByName(alone)
-    return labels.groupBy("node").agg(F.min("component").alias("component"))
+    ends = now.unionByName(now.select(F.col("b").alias("a"), "b")).unionByName(edges.where("a = b"))
+    return ends.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
