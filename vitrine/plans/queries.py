@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators.baskets import picked_together, session_products
 from vitrine.operators.catalog import latest_per_product
+from vitrine.operators.completions import completions
 from vitrine.operators.requests import text_queries
 from vitrine.operators.titles import search_titles
 from vitrine.sources.tables import read_table
@@ -17,6 +18,11 @@ def search_product_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search_titles(queries, latest_per_product(read_table(spark, tables_dir, "fashion")))
 
 
+def complete_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three most frequent searches that begin with what a shopper has typed so far."""
+    return completions(text_queries(read_table(spark, tables_dir, "search_requests")))
+
+
 def products_clicked_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three products that shoppers click or buy in the same sessions as each product."""
     clicks = read_table(spark, tables_dir, "search_clicks")

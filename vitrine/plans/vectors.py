@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from vitrine.operators import search as srch
 from vitrine.operators import substitutes
 from vitrine.operators import vectors as ops
 from vitrine.operators.catalog import latest_per_product
+from vitrine.operators.recall import judged_requests, overall_recall, picked_products, recall_per_query
 from vitrine.operators.stock import dedupe_status_rows, latest_week_rows
 from vitrine.plans.index import index_for_tables
 from vitrine.sources.tables import read_table
@@ -203,6 +206,22 @@ def search_image_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return srch.attach_payloads(hits, index)
 
 
+def search_recall_at_3(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the products that shoppers picked after a text search were among its three images, per query.
+
+    The mean over all requests is logged. Only requests that can be judged are searched.
+    """
+    encoder = Hist64Encoder()
+    index = index_for_tables(spark, tables_dir, encoder)
+    srch.check_encoder(index, encoder.encoder_id)
+    picked = checkpointed(picked_products(read_table(spark, tables_dir, "search_clicks")))
+    judged = checkpointed(judged_requests(_requests(spark, tables_dir), picked))
+    hits = srch.search_paths(srch.embed_requests(judged, encoder), index)
+    per_query = checkpointed(recall_per_query(judged, picked, hits))
+    logging.getLogger(__name__).info("mean recall at 3: %s", overall_recall(per_query))
+    return per_query
+
+
 def weak_match_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors, hits, _ = _raw_hits(spark, tables_dir)
     return srch.weak_match_requests(vectors, hits)
