@@ -8,6 +8,8 @@ and product details (late materialisation: payloads never enter the scoring plan
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from vitrine.functions.columns import (
     image_name,
     n_chars,
     product_id_from_name,
+    route,
 )
 from vitrine.jvm import DECODE_FN, ensure_codec
 from vitrine.operators.lookup import spread_lookup
@@ -28,6 +31,9 @@ from vitrine.operators.vectors import exact_top_k
 from vitrine.storage import checkpointed
 
 
+log = logging.getLogger(__name__)
+
+
 class EncoderMismatch(RuntimeError):
     """Raised when queries and index vectors come from different encoders."""
 
@@ -56,11 +62,18 @@ def embed_requests(requests: DataFrame, encoder: Encoder, threshold: int = IMAGE
     says why in ``error``. One projection handles all three kinds, so the request log is
     de-duplicated and scanned once.
     """
+    reqs = first_deliveries(requests).select("request_id", "text", F.lit(None).cast("string").alias("modality"))
+    return embed_declared(reqs, encoder, threshold)
+
+
+def embed_declared(requests: DataFrame, encoder: Encoder, threshold: int = IMAGE_ROUTING_THRESHOLD) -> DataFrame:
+    """:func:`embed_requests` for one row per request id with the ``modality`` that its client declares.
+
+    'text' or 'image' holds whatever the text's length; where it is null, the length decides.
+    """
     ensure_codec(requests.sparkSession)
-    reqs = first_deliveries(requests).select("request_id", "text")
-    n = n_chars("text")
-    modality = F.when(F.col("text").isNull(), "none").when(n > threshold, "image").otherwise("text")
-    staged = reqs.withColumn("modality", modality).withColumn(
+    modality = F.coalesce(F.when(F.col("text").isNull(), "none"), "modality", route("text", threshold))
+    staged = requests.select("request_id", "text", "modality").withColumn("modality", modality).withColumn(
         "bytes", F.when(F.col("modality") == "image", decode_base64("text"))
     ).withColumn("decoded", F.when(F.col("bytes").isNotNull(), F.call_function(DECODE_FN, F.col("bytes"))))
     error = (
@@ -104,6 +117,21 @@ def rounded(hits: DataFrame) -> DataFrame:
     return hits.withColumn("score", F.round("score", 6))
 
 
+def reanswer_misrouted(requests: DataFrame, index: DataFrame, encoder: Encoder, k: int = 3) -> DataFrame:
+    """(request_id, declared, hit_rank, path, score) for requests that the length rule sends to the wrong encoder.
+
+    ``requests`` has one row per request id with its declared ``modality``. Only requests whose
+    declaration differs from the rule are embedded and searched. Declared images that don't
+    decode have no rows; their number is logged.
+    """
+    wrong = requests.where(F.col("text").isNotNull() & (F.col("modality") != route("text")))
+    vectors = checkpointed(embed_declared(wrong, encoder))
+    log.info("declared images that don't decode: %s", vectors.where("error is not null").count())
+    declared = vectors.select("request_id", F.col("modality").alias("declared"))
+    hits = rounded(search_paths(vectors, index, k)).join(declared, "request_id")
+    return hits.select("request_id", "declared", "hit_rank", "path", "score")
+
+
 def attach_payloads(hits: DataFrame, index: DataFrame) -> DataFrame:
     """Joins each hit to the payload of its path (after top-k, so only hits carry payloads)."""
     return spread_lookup(hits, index.select("path", "image_b64"), "path", by="request_id").select(
