@@ -10,11 +10,18 @@ from pyspark.sql import functions as F
 
 SYMBOLS = r"[#*$%&|<>]"
 BLANK, NO_BLANK = r"[\x20\x09-\x0D]+", r"[^\x20\x09-\x0D]"
-#: Openings of lines that say something about a page or its licence, not about its subject.
+#: Openings of short lines that say something about a page or its licence, not about its subject, in
+#: English, German, French and Spanish.
 BOILERPLATE = (
-    r"(?i)^\W*(all rights reserved|copyright|licensed under|released under|this work is licensed|terms of (use|service)|"
-    r"privacy policy|cookie (policy|settings)|accept (all )?cookies|subscribe|sign in|log in|please enable javascript)"
+    r"(?iu)^[^\p{L}\p{N}]*(copyright\s*(\u00a9|\(c\)|[0-9]{4})|("
+    r"all rights reserved|licensed under|released under|this work is licensed|terms of (use|service)|"
+    r"privacy policy|cookie (policy|settings)|accept (all )?cookies|subscribe|sign in|log in|please enable javascript|"
+    r"alle rechte vorbehalten|datenschutzerklärung|nutzungsbedingungen|impressum|alle cookies akzeptieren|"
+    r"tous droits réservés|politique de confidentialité|mentions légales|accepter (tous )?les cookies|"
+    r"todos los derechos reservados|política de privacidad|aviso legal|aceptar (todas )?las cookies)(?![\p{L}\p{N}]))"
 )
+#: Longer lines are read as prose, however they begin.
+BOILERPLATE_WORDS = 20
 
 
 def _count(text: Column, character: str) -> Column:
@@ -29,7 +36,7 @@ def _bad_line(line: Column) -> Column:
         ((_count(line, "|") >= 3) & (_count(line, "|") * 6 >= n_words))
         | (line.rlike(r"[#*$%&<>!]{2}") & (F.regexp_count(line, F.lit(r"[#*$%&<>!]{2,}")) * 3 >= n_words))
         | ((n_words >= 12) & ~line.rlike(r"[.,;:?!\u2026\u3002]"))
-        | line.rlike(BOILERPLATE)
+        | ((n_words <= BOILERPLATE_WORDS) & line.rlike(BOILERPLATE))
     )
 
 
