@@ -42,6 +42,18 @@ def test_title_search_equals_brute_force(spark, blocks):
     assert {tuple(r) for r in got.collect()} == _best_titles(asked, products)
 
 
+def test_title_blocks_meet_in_tasks_of_their_own(spark):
+    products = [(i, f"red shoe w{i % 17} x{i}") for i in range(100)]
+    asked = [f"w{i} shoe" for i in range(20)] + ["nothing"]
+    titles = spark.createDataFrame(products, "ProductId long, ProductTitle string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = search_titles(spark.createDataFrame([(q,) for q in asked], "query string"), titles, query_block=3, title_block=20).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {tuple(r) for r in got} == _best_titles(asked, products)
+
+
 def test_title_search_without_titles_or_queries(spark):
     none = spark.createDataFrame([], "query string")
     products = spark.createDataFrame([(1, None)], "ProductId long, ProductTitle string")

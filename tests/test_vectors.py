@@ -46,6 +46,18 @@ def assert_hits_equal(got, want):
         assert np.allclose([s for _, s in got[q]], [s for _, s in hits], atol=1e-9)
 
 
+@pytest.mark.parametrize("blocks", [{}, {"q_block": 7, "i_block": 9}])
+def test_blocks_meet_in_tasks_of_their_own(spark, blocks):
+    rng = np.random.default_rng(0)
+    items = [(f"i{i}", [float(x) for x in rng.integers(-3, 4, 4)]) for i in range(40)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = run_top_k(spark, items[:25], items, 3, **blocks)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert_hits_equal(got, brute_top_k(items[:25], items, 3))
+
+
 def test_ties_zero_vectors_and_scaling(spark):
     items = [
         ("b", [1.0, 0.0]), ("a", [2.0, 0.0]),  # same direction: tie broken by id

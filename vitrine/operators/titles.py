@@ -89,11 +89,13 @@ def search_titles(queries: DataFrame, products: DataFrame, k: int = 3, query_blo
     query_blocks, title_blocks = (max(1, math.ceil(c / size)) for c, size in ((asked.count(), query_block), (n, title_block)))
 
     def dealt(df: DataFrame, key: str, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        return df.withColumn(own, F.pmod(F.xxhash64(key), F.lit(blocks))).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
+        # Both block numbers have one type: Spark sends other types to other tasks, where the two sides never meet.
+        block = F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
+        return df.withColumn(own, block).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
 
     left = dealt(weighted, "terms", "query_block", query_blocks, "title_block", title_blocks)
     right = dealt(titles, "ProductId", "title_block", title_blocks, "query_block", query_blocks)
-    none = pd.DataFrame({"terms": [], "ProductId": [], "score": []})
+    none = pd.DataFrame([], columns=["terms", "ProductId", "score"])
     hits = (
         left.groupBy("query_block", "title_block")
         .cogroup(right.groupBy("query_block", "title_block"))
