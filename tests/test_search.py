@@ -57,6 +57,15 @@ def test_answers_info_modes(spark, sf0001):
         assert len(lb["info"]) == 1 and lb["info"][0] == body["info"][-1]
 
 
+def test_requests_with_the_same_vector_share_one_response(spark, sf0001):
+    enc = Hist64Encoder()
+    index = index_for_tables(spark, sf0001, enc)
+    details = det.build_product_details(read_table(spark, sf0001, "fashion"), read_table(spark, sf0001, "product_status"))
+    asked, hits = srch.search_vectors(srch.embed_requests(read_table(spark, sf0001, "search_requests"), enc), index)
+    searched = asked.where("qid is not null")
+    assert srch.responses(hits, index, details).count() == searched.select("qid").distinct().count() < searched.count()
+
+
 def test_encoder_mismatch_is_refused(spark, sf0001):
     import pytest
 

@@ -28,7 +28,7 @@ from vitrine.operators.lookup import spread_lookup
 from vitrine.operators.pivots import nearest
 from vitrine.operators.requests import first_deliveries
 from vitrine.operators.vectors import exact_top_k
-from vitrine.storage import checkpointed
+from vitrine.storage import checkpointed, stored
 
 
 log = logging.getLogger(__name__)
@@ -96,21 +96,27 @@ def check_encoder(index: DataFrame, encoder_id: str) -> None:
         raise EncoderMismatch(f"index vectors from {found}, queries from {encoder_id!r}")
 
 
-def search_paths(request_vectors: DataFrame, index: DataFrame, k: int = 3) -> DataFrame:
-    """(request_id, hit_rank, path, score): the ``k`` best images per request; raw scores.
+def search_vectors(request_vectors: DataFrame, index: DataFrame, k: int = 3) -> tuple[DataFrame, DataFrame]:
+    """Which vector each request asks for, (request_id, error, qid), and the hits of each vector, (qid, hit_rank, path, score).
 
     Many requests share a vector (texts that name the same colours, repeated photos), so each
-    distinct one is searched once and its hits are handed to all its requests. The result is
-    stored, as jobs join it more than once.
+    distinct one is searched once. Requests without a vector have a null ``qid``.
+    ``request_vectors`` are read several times and should be a stored table.
     """
-    usable = request_vectors.where(F.col("error").isNull() & F.col("embedding").isNotNull())
+    usable = F.col("error").isNull() & F.col("embedding").isNotNull()
     same = F.concat_ws(":", F.xxhash64("embedding"), F.xxhash64("embedding", F.lit(1)))
-    asked = checkpointed(usable.select("request_id", same.alias("qid"), F.col("embedding").alias("vec")))
-    distinct = asked.groupBy("qid").agg(F.first("vec").alias("vec"))
+    keyed = request_vectors.select("request_id", "error", F.when(usable, same).alias("qid"), F.col("embedding").alias("vec"))
+    distinct = keyed.where(F.col("qid").isNotNull()).groupBy("qid").agg(F.first("vec").alias("vec"))
     items = index.select(F.col("path").alias("hid"), F.col("embedding").alias("vec"))
-    hits = checkpointed(nearest(distinct, items, k))
-    found = spread_lookup(asked.select("request_id", "qid"), hits, "qid", by="request_id").where(F.col("hid").isNotNull())
-    return checkpointed(found.select("request_id", F.col("hit_rank").cast("int"), F.col("hid").alias("path"), "score"))
+    hits = checkpointed(nearest(distinct, items, k).select("qid", F.col("hit_rank").cast("int"), F.col("hid").alias("path"), "score"))
+    return keyed.drop("vec"), hits
+
+
+def search_paths(request_vectors: DataFrame, index: DataFrame, k: int = 3) -> DataFrame:
+    """(request_id, hit_rank, path, score): the ``k`` best images per request; raw scores."""
+    asked, hits = search_vectors(request_vectors, index, k)
+    found = spread_lookup(asked, hits, "qid", by="request_id").where(F.col("path").isNotNull())
+    return found.select("request_id", "hit_rank", "path", "score")
 
 
 def rounded(hits: DataFrame) -> DataFrame:
@@ -132,11 +138,16 @@ def reanswer_misrouted(requests: DataFrame, index: DataFrame, encoder: Encoder,
     return hits.select("request_id", "declared", "hit_rank", "path", "score")
 
 
-def attach_payloads(hits: DataFrame, index: DataFrame) -> DataFrame:
-    """Joins each hit to the payload of its path (after top-k, so only hits carry payloads)."""
-    return spread_lookup(hits, index.select("path", "image_b64"), "path", by="request_id").select(
-        "request_id", "hit_rank", image_name("path").alias("image_name"), "image_b64"
-    )
+def search_payloads(request_vectors: DataFrame, index: DataFrame, k: int = 3) -> DataFrame:
+    """(request_id, hit_rank, image_name, image_b64): the ``k`` best images per request with their payloads.
+
+    Payloads join the hits of distinct vectors, and only the last join hands them to all requests.
+    """
+    asked, hits = search_vectors(request_vectors, index, k)
+    found = spread_lookup(hits, index.select("path", "image_b64"), "path", by="qid")
+    found = found.select("qid", "hit_rank", image_name("path").alias("image_name"), "image_b64")
+    found = spread_lookup(asked, found, "qid", by="request_id").where(F.col("hit_rank").isNotNull())
+    return found.select("request_id", "hit_rank", "image_name", "image_b64")
 
 
 def weak_match_requests(request_vectors: DataFrame, hits: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -193,39 +204,49 @@ def colour_demand_vs_stock(requests: DataFrame, catalog_latest: DataFrame, facts
     )
 
 
-def answer_requests(request_vectors: DataFrame, index: DataFrame, details: DataFrame, k: int = 3,
-                    info: str = "all") -> DataFrame:
-    """One response per request: ranked image names, payloads and product details as JSON.
-
-    ``info="all"`` gives one details entry per hit (null when the product has no
-    history); ``info="last"`` keeps only the entry of the last hit, the shape older
-    clients expect. Requests that could not be embedded get ``error`` and no response.
-    """
-    hits = search_paths(request_vectors, index, k)
+def responses(hits: DataFrame, index: DataFrame, details: DataFrame, info: str = "all") -> DataFrame:
+    """(qid, images, response_json): the response to each searched vector, from its hits."""
     info_cols = [c for c in details.columns if c != "ProductId"]
     det = details.select("ProductId", F.struct(*info_cols).alias("info"))
     # One lookup brings payload and details, so a popular image is dealt over tasks once.
     found = index.select("path", "image_b64", product_id_from_name(image_name("path")).alias("ProductId")).join(det, "ProductId", "left")
-    enriched = spread_lookup(hits, found.drop("ProductId"), "path", by="request_id")
-    per_req = enriched.groupBy("request_id").agg(
-        F.array_sort(F.collect_list(F.struct("hit_rank", image_name("path").alias("name"), "image_b64", "info"))).alias("h")
-    )
+    enriched = spread_lookup(hits, found.drop("ProductId"), "path", by="qid")
+    h = F.array_sort(F.collect_list(F.struct("hit_rank", image_name("path").alias("name"), "image_b64", "info")))
     infos = F.col("h.info") if info == "all" else F.slice(F.col("h.info"), -1, 1)
-    answered = per_req.select("request_id", F.col("h.name").alias("images"), F.col("h.image_b64").alias("bs64_images"), infos.alias("info"))
-    base = request_vectors.select("request_id", "error")
-    out = base.join(answered, "request_id", "left")
-    empty = F.array().cast("array<string>")
-    images = F.when(F.col("error").isNull(), F.coalesce("images", empty))
-    payloads = F.when(F.col("error").isNull(), F.coalesce("bs64_images", empty))
-    body = F.struct(images.alias("images"), payloads.alias("bs64_images"), F.coalesce("info", F.array()).alias("info"))
-    return out.select(
+    body = F.struct(F.col("h.name").alias("images"), F.col("h.image_b64").alias("bs64_images"), infos.alias("info"))
+    return enriched.groupBy("qid").agg(h.alias("h")).select(
+        "qid", F.col("h.name").alias("images"), F.to_json(body, {"ignoreNullFields": "false"}).alias("response_json")
+    )
+
+
+def hand_out(asked: DataFrame, answers: DataFrame) -> DataFrame:
+    """(request_id, images, response_json, error): each request with the response to its vector."""
+    none = F.array().cast("array<string>")
+    empty = F.to_json(F.struct(*(none.alias(c) for c in ("images", "bs64_images", "info"))))
+    ok = F.col("error").isNull()
+    return spread_lookup(asked, answers, "qid", by="request_id").select(
         "request_id",
-        images.alias("images"),
-        F.when(F.col("error").isNull(), F.to_json(body, {"ignoreNullFields": "false"})).alias("response_json"),
+        F.when(ok, F.coalesce("images", none)).alias("images"),
+        F.when(ok, F.coalesce("response_json", empty)).alias("response_json"),
         "error",
     )
 
 
+def answer_requests(request_vectors: DataFrame, index: DataFrame, details: DataFrame, k: int = 3,
+                    info: str = "all") -> DataFrame:
+    """One response per request: ranked image names, payloads and product details as JSON.
+
+    ``info="all"`` gives one details entry per hit (null when the product has no
+    history); ``info="last"`` keeps only the entry of the last hit, the shape older
+    clients expect. Requests that could not be embedded get ``error`` and no response.
+
+    Responses are large and requests are many, so each distinct vector's response is made
+    once and joins the requests last: no shuffle carries a response for every request.
+    """
+    asked, hits = search_vectors(request_vectors, index, k)
+    return hand_out(asked, responses(hits, index, details, info))
+
+
 def prepare_requests(df: DataFrame, id_col: str, text_col: str | None = None) -> DataFrame:
     """Shapes any table of queries as requests: (request_id, text, received_at).
 
@@ -255,11 +276,11 @@ def top_k(index: DataFrame, vector: list[float], k: int = 3) -> DataFrame:
 def search_images(requests: DataFrame, index: DataFrame, encoder: Encoder, k: int = 3) -> DataFrame:
     """Ranked image names and payloads per request."""
     check_encoder(index, encoder.encoder_id)
-    return attach_payloads(search_paths(embed_requests(requests, encoder), index, k), index)
+    return search_payloads(stored(embed_requests(requests, encoder)), index, k)
 
 
 def search_products(requests: DataFrame, index: DataFrame, details: DataFrame, encoder: Encoder, k: int = 3,
                     info: str = "all") -> DataFrame:
     """Route, embed, search and enrich every request; one JSON response per request id."""
     check_encoder(index, encoder.encoder_id)
-    return answer_requests(embed_requests(requests, encoder), index, details, k, info)
+    return answer_requests(stored(embed_requests(requests, encoder)), index, details, k, info)

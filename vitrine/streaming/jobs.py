@@ -25,10 +25,11 @@ from vitrine.encoders import Encoder
 from vitrine.functions.columns import IMAGE_DIR, strip_file_scheme, top_level_jpg
 from vitrine.operators import images as img
 from vitrine.operators.requests import REQUEST_COLUMNS, first_deliveries
-from vitrine.operators.search import answer_requests, embed_requests
+from vitrine.operators.search import embed_requests, hand_out, responses, search_vectors
 from vitrine.operators.stock import STATUS_FIELDS, dedupe_status_rows
 from vitrine.plans.details import DETAILS_SCHEMA, build_product_details
 from vitrine.sources.tables import PRODUCT_STATUS, SCHEMAS, SEARCH_REQUESTS
+from vitrine.storage import stored
 from vitrine.streaming.store import BatchLog
 
 
@@ -194,29 +195,38 @@ def run_embed_new_images(stream: DataFrame, encoder: Encoder, root: str, checkpo
 
 # Continuous search answers --------------------------------------------------------------------
 
-ANSWERS = T.StructType(
+ANSWERED = T.StructType(
+    [T.StructField("request_id", T.LongType()), T.StructField("error", T.StringType()), T.StructField("qid", T.StringType())]
+)
+RESPONSES = T.StructType(
     [
-        T.StructField("request_id", T.LongType()),
+        T.StructField("qid", T.StringType()),
         T.StructField("images", T.ArrayType(T.StringType())),
         T.StructField("response_json", T.StringType()),
-        T.StructField("error", T.StringType()),
     ]
 )
 
 
 def run_answer_search_requests(stream: DataFrame, index: DataFrame, details: DataFrame, encoder: Encoder,
-                               target: str, checkpoint: str, k: int = 3) -> DataFrame:
-    """Answers each new request id once, against a static index and details table."""
+                               root: str, checkpoint: str, k: int = 3) -> DataFrame:
+    """Answers each new request id once, against a static index and details table.
+
+    Each batch appends its responses to one table, once for all requests with the same
+    vector, and the requests that they answer to another.
+    """
     spark = stream.sparkSession
-    log = BatchLog(spark, target, ANSWERS, sort_key="request_id")
+    answered = BatchLog(spark, os.path.join(root, "answered"), ANSWERED, sort_key="request_id")
+    made = BatchLog(spark, os.path.join(root, "responses"), RESPONSES)
 
     def fn(batch: DataFrame, batch_id: int) -> None:
         firsts = first_deliveries(batch).checkpoint()
-        answered = log.seen_keys(firsts, "request_id", batch_id)
-        fresh = firsts.join(answered, "request_id", "left_anti")
-        vectors = embed_requests(fresh, encoder).persist()
-        log.write(answer_requests(vectors, index, details, k), batch_id)
-        vectors.unpersist()
+        seen = answered.seen_keys(firsts, "request_id", batch_id)
+        vectors = stored(embed_requests(firsts.join(seen, "request_id", "left_anti"), encoder))
+        asked, hits = search_vectors(vectors, index, k)
+        # Later batches may answer the same vector from a newer index.
+        own = F.concat(F.lit(f"{batch_id}/"), "qid")
+        made.write(responses(hits, index, details).withColumn("qid", own), batch_id)
+        answered.write(asked.withColumn("qid", own), batch_id)
 
     _run(stream, fn, checkpoint)
-    return log.read().select(*ANSWERS.names)
+    return hand_out(answered.read().drop("batch_id"), made.read().drop("batch_id"))
