@@ -59,6 +59,17 @@ def test_crowded_nodes_equal_an_exact_join(spark):
     assert [r.component_id for r in got.orderBy("doc_id").collect()] == _components(texts)
 
 
+def test_a_link_among_many_near_misses_is_found(spark):
+    texts = []
+    for g in range(12):
+        page = [f"g{g}_{i}" for i in range(903)]
+        # Ends of 104 new words miss the threshold by a little, that of 100 words just reaches it.
+        changed = [" ".join([*page[: 903 - n], *(f"g{g}_{k}_{i}" for i in range(n))]) for k, n in enumerate([104] * 12 + [100])]
+        texts += [*changed, " ".join(page)]
+    got = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.component_id for r in got.orderBy("doc_id").collect()] == [i - (i % 14 == 13) for i in range(len(texts))]
+
+
 def test_template_pages_with_words_of_their_own_meet_nobody(spark):
     template = np.arange(1000, 1800, dtype=np.uint64)
     sets = [(i, np.concatenate([template, np.arange(10_000 * i, 10_000 * i + 150, dtype=np.uint64)]).tobytes()) for i in range(1, 60)]

@@ -11,8 +11,9 @@ trees bring the recall of links at the threshold above 0.99.
 
 How it stays bounded: documents with equal sets are one representative from the start;
 nodes are counted before anything is gathered, so no task ever holds more than
-``node_limit`` members of a node; each compared node emits a maximum spanning forest and
-each member's nearest partners instead of all pairs. A node that branching cannot thin
+``node_limit`` members of a node; of each compared node, a maximum spanning forest and
+each member's nearest partners are confirmed first, and other pairs only where those leave
+their ends apart. A node that branching cannot thin
 out (thousands of copies of one text) is first cut into small parts that all hold its
 smallest member, which links most of them. Members that are still apart then meet the
 others of the node, part by part, on their full sets, but only where a link is possible:
@@ -118,45 +119,44 @@ def _next_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"rep": pa.array(ids[at[rows]]), "node": pa.array(children.view(np.int64)), "parent": pa.array(sizes[rows])})
 
 
-def likely_links(ids: np.ndarray, sig: np.ndarray, least: float, nearest: int = 3) -> dict[tuple[int, int], float]:
-    """Links of one small node that are worth confirming, with their estimated similarity, judged on all its pairs.
+def likely_links(ids: np.ndarray, sig: np.ndarray, least: float, nearest: int = 3) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All links of one small node that may hold: (smaller id, larger id, estimated similarity, whether to confirm it first).
 
-    A maximum spanning forest keeps whatever hangs together connected; each member's
-    nearest partners guard against a forest edge that fails the exact check. Links to
-    the smallest id let the many nodes of one large group agree on few hubs.
+    First come those that most likely connect everything: a maximum spanning forest, each
+    member's nearest partners, which guard against a forest edge that fails the exact
+    check, and links to the smallest id, so that the many nodes of one large group agree
+    on few hubs. The others matter only where these leave their ends apart.
     """
     m = len(ids)
     alike = np.empty((m, m), np.float32)
     for i in range(m):
         alike[i] = (sig == sig[i]).mean(1)
     np.fill_diagonal(alike, -1)
-    hub = int(np.argmin(ids))
-    pairs = {(i, hub) for i in range(m) if alike[i, hub] >= least}
-    near = np.argsort(-alike, axis=1, kind="stable")[:, :nearest]
-    for i in range(m):
-        pairs.update((i, int(j)) for j in near[i] if alike[i, j] >= least)
+    first = np.zeros((m, m), bool)
+    first[:, np.argmin(ids)] = True
+    first[np.arange(m)[:, None], np.argsort(-alike, axis=1, kind="stable")[:, :nearest]] = True
     best, parent, out = alike[0].copy(), np.zeros(m, np.int64), np.ones(m, bool)
     out[0] = False
     for _ in range(m - 1):
         j = int(np.argmax(np.where(out, best, -2)))
-        if best[j] >= least:
-            pairs.add((j, int(parent[j])))
+        first[j, parent[j]] = True
         out[j] = False
         closer = alike[j] > best
         best, parent = np.where(closer, alike[j], best), np.where(closer, j, parent)
-    return {(int(min(ids[i], ids[j])), int(max(ids[i], ids[j]))): float(alike[i, j]) for i, j in pairs if i != j}
+    i, j = np.nonzero(np.triu(alike >= least, 1))
+    return np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j]), alike[i, j].astype(np.float64), (first | first.T)[i, j]
 
 
 def _compared(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for k in range(0, batch.num_rows, 1000):
-            links: dict[tuple[int, int], float] = {}
+            links = []
             for node in batch.column(0).slice(k, 1000):
                 ids, sketches = node.values.flatten()
                 seen = np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(-1, SIGNATURE)
-                links |= likely_links(ids.to_numpy(), seen, least)
-            a, b = zip(*links, strict=True) if links else ((), ())
-            yield pa.record_batch({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "alike": pa.array(links.values(), pa.float64())})
+                links.append(likely_links(ids.to_numpy(), seen, least))
+            a, b, alike, first = map(np.concatenate, zip(*links, strict=True))
+            yield pa.record_batch({"a": pa.array(a), "b": pa.array(b), "alike": pa.array(alike), "first": pa.array(first)})
 
 
 def _buckets(ids: np.ndarray) -> np.ndarray:
@@ -345,6 +345,20 @@ def _links_across_parts(crowds: DataFrame, components: DataFrame, tokens: DataFr
     return sets.groupBy("node", "i", "j").applyInArrow(lambda part: _joined(part, percent), "src long, dst long")
 
 
+def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
+    """``components`` (node, component) after more ``links`` (src, dst) between their members or components."""
+    if links.isEmpty():
+        return components
+    # Members that were on no link yet are components of their own.
+    ends = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    new = ends.join(components, "node", "left_anti").withColumn("component", F.col("node"))
+    known = components.unionByName(new)
+    whole = [links.join(known.withColumnRenamed("node", end), end).select("src", "dst", F.col("component").alias(f"{end}_of")) for end in ("src", "dst")]
+    between = whole[0].join(whole[1], ["src", "dst"]).select(F.col("src_of").alias("src"), F.col("dst_of").alias("dst")).distinct()
+    merged = connected_components(between).select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    return known.join(merged, "component", "left").select("node", F.coalesce("whole", "component").alias("component"))
+
+
 def _in_parts(crowded: DataFrame, node_limit: int) -> DataFrame:
     """Cuts crowded nodes into parts of about half the limit, each with the node's smallest member."""
     parts = F.ceil(F.col("size") * 2 / node_limit).cast("int")
@@ -420,9 +434,11 @@ def near_duplicates(
         reps.select(F.col("id").alias("rep"), "sketch"), "rep"
     )
     gathered = members.groupBy("bundle").agg(F.collect_list(F.struct("rep", "sketch")).alias("members")).select("members")
-    pairs = gathered.mapInArrow(lambda it: _compared(it, least), "a long, b long, alike double")
-    pairs = checkpointed(pairs.groupBy("a", "b").agg(F.first("alike").alias("alike")))
+    pairs = gathered.mapInArrow(lambda it: _compared(it, least), "a long, b long, alike double, first boolean")
+    every_pair = checkpointed(pairs.groupBy("a", "b").agg(F.first("alike").alias("alike"), F.max("first").alias("first")))
+    pairs = every_pair.where("first")
 
+    # Both ends of any other pair have a nearest partner, so they are among these.
     ends = pairs.select(F.explode(F.array("a", "b")).alias("id"))
     if crowds is not None:
         ends = ends.unionByName(crowds.select(F.col("rep").alias("id")))
@@ -453,16 +469,18 @@ def near_duplicates(
         .join(roots.select(F.col("id").alias("b"), F.col("root").alias("root_b")), "b", "left")
         .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
     )
-    components = connected_components(sure.unionByName(confirmed(open_pairs.select("a", "b"))))
+    components = checkpointed(connected_components(sure.unionByName(confirmed(open_pairs.select("a", "b")))))
+    # Any other pair whose ends are still apart is confirmed as well.
+    apart = (
+        every_pair.where("not first")
+        .join(components.select(F.col("node").alias("a"), F.col("component").alias("whole_a")), "a", "left")
+        .join(components.select(F.col("node").alias("b"), F.col("component").alias("whole_b")), "b", "left")
+        .where(F.coalesce("whole_a", "a") != F.coalesce("whole_b", "b"))
+    )
+    components = _merged(components, checkpointed(confirmed(apart.select("a", "b"))))
     if crowds is not None:
         components = checkpointed(components)
-        across = checkpointed(_links_across_parts(crowds, components, tokens, percent))
-        if not across.isEmpty():
-            # Members that were on no link yet are components of their own.
-            ends = across.select(F.explode(F.array("src", "dst")).alias("node"))
-            own = components.unionByName(ends.withColumn("component", F.col("node")))
-            merged = connected_components(across).select(F.col("node").alias("component"), F.col("component").alias("whole"))
-            components = own.join(merged, "component", "left").groupBy("node").agg(F.min(F.coalesce("whole", "component")).alias("component"))
+        components = _merged(components, checkpointed(_links_across_parts(crowds, components, tokens, percent)))
     classes = first.join(components.withColumnRenamed("node", "rep"), "rep", "left").select(
         "set_key", F.coalesce("component", "rep").alias("component_id")
     )
