@@ -129,7 +129,14 @@ def write_files(files: DataFrame, source: str, folder: str) -> DataFrame:
             yield pd.DataFrame([e for e in errors if e[1]], columns=["path", "error"])
 
     plain = ~F.coalesce(F.col("path").rlike(r"//|/\.{1,2}(/|$)"), F.lit(True))
-    direct = spread(files.where(plain).select("path", "content"))
+    # A path below another file's path waits as well, so that it never takes that file's place.
+    names = F.split("path", "/")
+    depth = F.size(names)
+    above = F.explode(F.transform(F.sequence(F.lit(1), depth - 1), lambda n: F.array_join(F.slice(names, 1, n), "/")))
+    taken = files.select(F.col("path").alias("above")).distinct()
+    below = checkpointed(files.where(plain & (depth > 1)).select("path", above.alias("above")).join(taken, "above", "left_semi").select("path").distinct())
+    late = files.where(plain).join(below, "path", "left_semi").select("path", "content")
+    direct = spread(files.where(plain).join(below, "path", "left_anti").select("path", "content"))
     refused = checkpointed(direct.mapInPandas(written, "path string, error string"))
-    roundabout = files.where(~plain).select("path", "content").repartition(_normal("path")).sortWithinPartitions("path")
+    roundabout = files.where(~plain).select("path", "content").unionByName(late).repartition(_normal("path")).sortWithinPartitions("path")
     return refused.unionByName(checkpointed(roundabout.mapInPandas(written, "path string, error string")))
