@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from vitrine.llm.neardup import COUNT_BUCKETS, _linkable, near_duplicates, rarest
+from vitrine.llm.neardup import COUNT_BUCKETS, SIGNATURE, _linkable, likely_links, near_duplicates, rarest
 
 
 def _sets(texts, size=4):
@@ -76,3 +76,15 @@ def test_template_pages_with_words_of_their_own_meet_nobody(spark):
     tokens = spark.createDataFrame([(i, bytearray(t)) for i, t in [*sets, (60, sets[0][1])]], "id long, tokens binary")
     members = tokens.select(F.col("id").alias("rep"), F.col("id").alias("component"))
     assert sorted(r.rep for r in _linkable(members, tokens, 80).collect()) == [1, 60]
+
+
+def test_a_node_of_near_copies_hands_on_few_rows_a_member():
+    rng = np.random.default_rng(5)
+    sketches = np.tile(rng.integers(0, 256, SIGNATURE, dtype=np.uint8), (48, 1))
+    sketches[np.arange(48), rng.integers(0, SIGNATURE, 48)] ^= 1
+    a, b, alike, more = likely_links(np.arange(100, 148), sketches, 0.65)
+    assert len(a) == len(b) == len(alike) <= 5 * 48
+    # Whoever isn't linked with all others yet may have more links.
+    links = np.bincount(np.concatenate([a, b]), minlength=148)[100:]
+    assert sorted(more) == [100 + i for i in range(48) if links[i] < 47]
+    assert links.min() > 0

@@ -11,14 +11,14 @@ trees bring the recall of links at the threshold above 0.99.
 
 How it stays bounded: documents with equal sets are one representative from the start;
 nodes are counted before anything is gathered, so no task ever holds more than
-``node_limit`` members of a node; of each compared node, a maximum spanning forest and
-each member's nearest partners are confirmed first, and other pairs only where those leave
-their ends apart. A node that branching cannot thin
+``node_limit`` members of a node; a compared node hands on a maximum spanning forest and
+each member's nearest partners, never all its pairs. A node that branching cannot thin
 out (thousands of copies of one text) is first cut into small parts that all hold its
-smallest member, which links most of them. Members that are still apart then meet the
-others of the node, part by part, on their full sets, but only where a link is possible:
-two similar sets share one of their rarest shingles, so pages with one template and words
-of their own meet nobody. Every other candidate link is confirmed on full sets as well.
+smallest member, which links most of them. Members with other likely partners, and those
+of nodes that were cut, then meet the rest of their node on full sets if they are still
+apart, but only where a link is possible: two similar sets share one of their rarest
+shingles, so pages with one template and words of their own meet nobody. Every other
+candidate link is confirmed on full sets as well.
 """
 
 from __future__ import annotations
@@ -120,12 +120,12 @@ def _next_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def likely_links(ids: np.ndarray, sig: np.ndarray, least: float, nearest: int = 3) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All links of one small node that may hold: (smaller id, larger id, estimated similarity, whether to confirm it first).
+    """Links of one small node to confirm first, (smaller id, larger id, estimated similarity), and the members that may have more.
 
-    First come those that most likely connect everything: a maximum spanning forest, each
+    These links most likely connect everything: a maximum spanning forest, each
     member's nearest partners, which guard against a forest edge that fails the exact
     check, and links to the smallest id, so that the many nodes of one large group agree
-    on few hubs. The others matter only where these leave their ends apart.
+    on few hubs. Others matter only where these leave their ends apart.
     """
     m = len(ids)
     alike = np.empty((m, m), np.float32)
@@ -143,20 +143,32 @@ def likely_links(ids: np.ndarray, sig: np.ndarray, least: float, nearest: int =
         out[j] = False
         closer = alike[j] > best
         best, parent = np.where(closer, alike[j], best), np.where(closer, j, parent)
-    i, j = np.nonzero(np.triu(alike >= least, 1))
-    return np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j]), alike[i, j].astype(np.float64), (first | first.T)[i, j]
+    first, likely = first | first.T, alike >= least
+    i, j = np.nonzero(np.triu(likely & first, 1))
+    return np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j]), alike[i, j].astype(np.float64), ids[(likely & ~first).any(1)]
 
 
 def _compared(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """Links (a, b, alike) without a node, and for each node its members ``a`` that may have more of them."""
     for batch in batches:
         for k in range(0, batch.num_rows, 1000):
-            links = []
-            for node in batch.column(0).slice(k, 1000):
+            some = batch.slice(k, 1000)
+            links, more = [], []
+            for node in some.column(1):
                 ids, sketches = node.values.flatten()
                 seen = np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(-1, SIGNATURE)
-                links.append(likely_links(ids.to_numpy(), seen, least))
-            a, b, alike, first = map(np.concatenate, zip(*links, strict=True))
-            yield pa.record_batch({"a": pa.array(a), "b": pa.array(b), "alike": pa.array(alike), "first": pa.array(first)})
+                *found, others = likely_links(ids.to_numpy(), seen, least)
+                links.append(found)
+                more.append(others)
+            a, b, alike = map(np.concatenate, zip(*links, strict=True))
+            _, once = np.unique(np.stack([a, b]), axis=1, return_index=True)
+            yield pa.record_batch(
+                {"node": pa.nulls(len(once), pa.int64()), "a": pa.array(a[once]), "b": pa.array(b[once]), "alike": pa.array(alike[once])}
+            )
+            nodes, members = np.repeat(some.column(0).to_numpy(), [*map(len, more)]), np.concatenate(more)
+            yield pa.record_batch(
+                {"node": pa.array(nodes), "a": pa.array(members), "b": pa.nulls(len(members), pa.int64()), "alike": pa.nulls(len(members), pa.float64())}
+            )
 
 
 def _buckets(ids: np.ndarray) -> np.ndarray:
@@ -433,12 +445,13 @@ def near_duplicates(
     members = bundles.select("bundle", F.explode("members").alias("rep")).join(
         reps.select(F.col("id").alias("rep"), "sketch"), "rep"
     )
-    gathered = members.groupBy("bundle").agg(F.collect_list(F.struct("rep", "sketch")).alias("members")).select("members")
-    pairs = gathered.mapInArrow(lambda it: _compared(it, least), "a long, b long, alike double, first boolean")
-    every_pair = checkpointed(pairs.groupBy("a", "b").agg(F.first("alike").alias("alike"), F.max("first").alias("first")))
-    pairs = every_pair.where("first")
+    gathered = members.groupBy("bundle").agg(F.collect_list(F.struct("rep", "sketch")).alias("members"))
+    compared = gathered.mapInArrow(lambda it: _compared(it, least), "node long, a long, b long, alike double")
+    compared = checkpointed(compared.groupBy("node", "a", "b").agg(F.first("alike").alias("alike")))
+    pairs = compared.where("node is null").drop("node")
+    more = compared.where("node is not null").select("node", F.col("a").alias("rep"))
 
-    # Both ends of any other pair have a nearest partner, so they are among these.
+    # Members that may have more links have a nearest partner, so they are among these.
     ends = pairs.select(F.explode(F.array("a", "b")).alias("id"))
     if crowds is not None:
         ends = ends.unionByName(crowds.select(F.col("rep").alias("id")))
@@ -470,17 +483,9 @@ def near_duplicates(
         .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
     )
     components = checkpointed(connected_components(sure.unionByName(confirmed(open_pairs.select("a", "b")))))
-    # Any other pair whose ends are still apart is confirmed as well.
-    apart = (
-        every_pair.where("not first")
-        .join(components.select(F.col("node").alias("a"), F.col("component").alias("whole_a")), "a", "left")
-        .join(components.select(F.col("node").alias("b"), F.col("component").alias("whole_b")), "b", "left")
-        .where(F.coalesce("whole_a", "a") != F.coalesce("whole_b", "b"))
-    )
-    components = _merged(components, checkpointed(confirmed(apart.select("a", "b"))))
-    if crowds is not None:
-        components = checkpointed(components)
-        components = _merged(components, checkpointed(_links_across_parts(crowds, components, tokens, percent)))
+    # Other links count only between members that are still apart.
+    crowds = more if crowds is None else crowds.unionByName(more)
+    components = _merged(components, checkpointed(_links_across_parts(crowds, components, tokens, percent)))
     classes = first.join(components.withColumnRenamed("node", "rep"), "rep", "left").select(
         "set_key", F.coalesce("component", "rep").alias("component_id")
     )
