@@ -281,3 +281,23 @@ def test_hits_do_not_depend_on_partitioning(spark):
                                                q_block=6, i_block=i_block).collect()
         )
         assert shuffled == base
+
+
+def test_top_hits_of_large_blocks_are_ranked_from_few_full_scores(monkeypatch):
+    """Vectors made up for the test: crowds, copies and zeros, so that some queries have many equal hits."""
+    rng = np.random.default_rng(11)
+    m = rng.normal(size=(30, 16))[rng.integers(30, size=4000)] + 0.3 * rng.normal(size=(4000, 16))
+    m[::7], m[::501] = m[3], 0
+    ids = np.array([f"{i:04}" for i in range(4000)], dtype=object)
+    rows = rng.permutation(4000)[:300]
+    q = pd.DataFrame({"qid": ids[rows], "vec": [*m[rows]]})
+    h = pd.DataFrame({"hid": ids, "vec": [*m]})
+    ranked, pick = [], ops._select_top_k
+    monkeypatch.setattr(ops, "_select_top_k", lambda s, hids, k: ranked.append(len(s)) or pick(s, hids, k))
+    got = ops._top_k_kernel(3, True)(q, h)
+    unit = m / np.maximum(np.linalg.norm(m, axis=1, keepdims=True), 1e-300)
+    scores = np.round(unit[rows] @ unit.T, 12)
+    scores[np.arange(300), rows] = -np.inf
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :3]
+    assert {*zip(got.qid, got.hid)} == {(ids[r], ids[c]) for r, cs in zip(rows, best) for c in cs}
+    assert sum(ranked) < 100
