@@ -78,6 +78,18 @@ def test_template_pages_with_words_of_their_own_meet_nobody(spark):
     assert sorted(r.rep for r in _linkable(members, tokens, 80).collect()) == [1, 60]
 
 
+def test_near_misses_that_share_a_rare_shingle_meet_nobody(spark):
+    template = np.arange(1000, 1800, dtype=np.uint64)
+    # Each page has 149 shingles of its own and one that the next page has, too.
+    own = [np.arange(10_000 * i, 10_000 * i + 149, dtype=np.uint64) for i in range(1, 61)]
+    sets = [np.concatenate([template, own[i], np.array([5000 + i // 2], np.uint64)]) for i in range(60)]
+    # One page has so few of its own that it is linked with the first.
+    sets.append(np.concatenate([template, own[0][:100]]))
+    tokens = spark.createDataFrame([(i, bytearray(t.tobytes())) for i, t in enumerate(sets)], "id long, tokens binary")
+    members = tokens.select(F.col("id").alias("rep"), F.col("id").alias("component"))
+    assert sorted(r.rep for r in _linkable(members, tokens, 80).collect()) == [0, 60]
+
+
 def test_a_node_of_near_copies_hands_on_few_rows_a_member():
     rng = np.random.default_rng(5)
     sketches = np.tile(rng.integers(0, 256, SIGNATURE, dtype=np.uint8), (48, 1))

@@ -17,8 +17,8 @@ out (thousands of copies of one text) is first cut into small parts that all hol
 smallest member, which links most of them. Members with other likely partners, and those
 of nodes that were cut, then meet the rest of their node on full sets if they are still
 apart, but only where a link is possible: two similar sets share one of their rarest
-shingles, so pages with one template and words of their own meet nobody. Every other
-candidate link is confirmed on full sets as well.
+shingles, and enough shingles are left after it. So pages with one template and words of
+their own meet nobody. Every other candidate link is confirmed on full sets as well.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -42,8 +42,8 @@ SIGNATURE = 128
 WANTED_WORDS = 2**18
 #: Members and shingles of one part of a crowded node, on average, when full sets are compared.
 PART_MEMBERS, PART_SHINGLES = 512, 2**19
-#: Buckets in which shingles of crowded nodes are counted: 2 MB, whatever the corpus.
-COUNT_BUCKETS = 2**18
+#: Buckets in which shingles of crowded nodes are counted: 8 MB, whatever the corpus.
+COUNT_BUCKETS = 2**20
 _RNG = np.random.default_rng(20_011)
 _FACTORS = _RNG.integers(0, 2**31, SIGNATURE, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _RNG.integers(0, 2**32, SIGNATURE, dtype=np.uint32)
@@ -269,53 +269,72 @@ def rarest(tokens: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.nda
 
 def _bucket_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts = np.zeros(COUNT_BUCKETS, np.int64)
-        for tokens in batch.column(0):
-            counts += np.bincount((np.frombuffer(tokens.as_py(), np.uint64) % np.uint64(COUNT_BUCKETS)).astype(np.int64), minlength=COUNT_BUCKETS)
-        at = np.flatnonzero(counts)
-        yield pa.record_batch({"at": pa.array(at), "n": pa.array(counts[at])})
+        tokens = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64)
+        at, counts = np.unique(tokens % np.uint64(COUNT_BUCKETS), return_counts=True)
+        yield pa.record_batch({"at": pa.array(at.astype(np.int64)), "n": pa.array(counts.astype(np.int64))})
+
+
+def rooms(n: int, few: int, percent: int) -> np.ndarray:
+    """For each of a set's ``few`` rarest shingles, how large another set may be whose first common shingle it is.
+
+    Sets of n and m shingles are linked when they have percent * (n + m) / (100 + percent)
+    in common, and no more are left than the shingles from the first common one on. Rooms
+    are in units of 1 / percent, so that they are whole numbers.
+    """
+    return (100 + percent) * (n - np.arange(few, dtype=np.int64)) - percent * n
 
 
 def _rarest_shingles(batches: Iterator[pa.RecordBatch], counts: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [np.frombuffer(t, np.uint64) for t in batch.column("tokens").to_pylist()]
-        found = [rarest(s, counts, percent) for s in sets]
-        at = np.repeat(np.arange(len(sets)), [len(few) for few, _ in found])
+        found = [rarest(s, counts, percent)[0] for s in sets]
+        at = np.repeat(np.arange(len(sets)), [*map(len, found)])
+        room = [rooms(len(s), len(few), percent) for s, few in zip(sets, found, strict=True)]
+        # Sizes rounded down to six binary digits, so that few differ.
+        about = [len(s) >> k << k for s in sets for k in [max(0, len(s).bit_length() - 6)]]
         yield pa.record_batch(
             {
                 "rep": batch.column("rep").take(pa.array(at)),
                 "component": batch.column("component").take(pa.array(at)),
                 "shingles": pa.array(np.array([*map(len, sets)], np.int64)[at]),
-                "token": pa.array(np.concatenate([few for few, _ in found] or [np.empty(0, np.uint64)]).view(np.int64)),
-                "small": pa.array(np.concatenate([np.arange(len(few)) < n for few, n in found] or [np.empty(0, bool)])),
+                "about": pa.array(np.array(about, np.int64)[at]),
+                "token": pa.array(np.concatenate(found or [np.empty(0, np.uint64)]).view(np.int64)),
+                "room": pa.array(np.concatenate(room or [np.empty(0, np.int64)])),
             }
         )
 
 
 def _linkable(members: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
-    """(rep, shingles): members that share one of their rarest shingles with another component."""
+    """(rep, shingles): members that may be linked with another component, judged by one of their rarest shingles.
+
+    Of the sets that share a shingle and have about the same size, only the two components
+    with most room are kept: one of them is another component than the member's own.
+    """
     sets = checkpointed(members.select("rep", "component").distinct().join(tokens.withColumnRenamed("id", "rep"), "rep"))
     counts = np.zeros(COUNT_BUCKETS, np.int64)
     totals = sets.select("tokens").mapInArrow(_bucket_counts, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
     counts[totals.column("at").to_numpy()] = totals.column("n").to_numpy()
     rare = sets.mapInArrow(
-        lambda it: _rarest_shingles(it, counts, percent), "rep long, component long, shingles long, token long, small boolean"
-    )
-    small = F.when(F.col("small"), F.col("component"))
-    shared = rare.groupBy("token").agg(
-        F.min("component").alias("least"), F.max("component").alias("most"), F.min(small).alias("least_small"), F.max(small).alias("most_small")
+        lambda it: _rarest_shingles(it, counts, percent), "rep long, component long, shingles long, about long, token long, room long"
     )
-    shared = shared.where("least < most and least_small is not null")
-    other = (F.col("least_small") != F.col("component")) | (F.col("most_small") != F.col("component"))
-    return rare.join(shared, "token").where(F.col("small") | other).select("rep", "shingles").distinct()
+    roomiest = Window.partitionBy("token", "about").orderBy(F.desc("room"), "component")
+    others = rare.groupBy("token", "about", "component").agg(F.max("room").alias("room"))
+    others = others.withColumn("place", F.row_number().over(roomiest)).where("place <= 2")
+    others = others.groupBy("token").agg(F.collect_list(F.struct("about", "component", "room")).alias("others")).where(F.size("others") > 1)
+
+    def fits(other: Column) -> Column:
+        sizes = (other["about"] * percent <= F.col("room")) & (F.col("shingles") * percent <= other["room"])
+        return sizes & (other["component"] != F.col("component"))
+
+    return rare.join(others, "token").where(F.exists("others", fits)).select("rep", "shingles").distinct()
 
 
 def _links_across_parts(crowds: DataFrame, components: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
     """(src, dst): components that are linked by members of one crowded node.
 
     Only members outside their node's largest component are compared with others, so a
-    node whose parts hang together costs nothing more, and only members that share a
-    rare shingle with another component take part.
+    node whose parts hang together costs nothing more, and only members that may be
+    linked with another component take part.
     """
     members = crowds.join(components.withColumnRenamed("node", "rep"), "rep", "left")
     members = checkpointed(members.select("node", "rep", F.coalesce("component", "rep").alias("component")))
