@@ -27,6 +27,13 @@ def test_every_name_is_written_listed_and_read(spark, tmp_path):
     assert {r.path: r.length for r in list_files(spark, "file:" + folder).collect()} == {"file:" + p: len(c) for p, c in found.items()}
 
 
+def test_paths_below_files_come_last_beside_a_row_for_the_whole_folder(spark, tmp_path):
+    files = [f"/data/{i}.jpg" for i in range(40)]
+    refused = ["/data", *(f"{p}/below" for p in files)]
+    rows = spark.createDataFrame([(p, b"x") for p in refused + files], "path string, content binary")
+    assert {r.path for r in write_files(rows, "/data", str(tmp_path / "root")).collect()} == set(refused)
+
+
 def _zip(members):
     data = io.BytesIO()
     with zipfile.ZipFile(data, "w") as z:

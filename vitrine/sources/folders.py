@@ -133,7 +133,7 @@ def write_files(files: DataFrame, source: str, folder: str) -> DataFrame:
     names = F.split("path", "/")
     depth = F.size(names)
     above = F.explode(F.transform(F.sequence(F.lit(1), depth - 1), lambda n: F.array_join(F.slice(names, 1, n), "/")))
-    taken = files.select(F.col("path").alias("above")).distinct()
+    taken = files.where(F.col("path").startswith(source + "/")).select(F.col("path").alias("above")).distinct()
     below = checkpointed(files.where(plain & (depth > 1)).select("path", above.alias("above")).join(taken, "above", "left_semi").select("path").distinct())
     late = files.where(plain).join(below, "path", "left_semi").select("path", "content")
     direct = spread(files.where(plain).join(below, "path", "left_anti").select("path", "content"))
