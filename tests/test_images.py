@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vitrine.encoders import Hist64Encoder
 from vitrine.functions.columns import IMAGE_DIR, top_level_jpg
-from vitrine.jvm import DECODE_FN, ENCODE_JPEG_FN, ensure_codec
+from vitrine.jvm import DECODE_FN, DECODED_TYPE, ENCODE_JPEG_FN, ensure_codec
 from vitrine.operators import images as ops
 from vitrine.plans import images as jobs
 from vitrine.plans import index as idx
@@ -68,6 +68,23 @@ def test_corrupt_files_flagged(spark, sf0001):
     assert all((r.reason == "empty") == (r.length == 0) for r in bad)
 
 
+def test_the_index_decodes_every_file_once(spark, tmp_path, monkeypatch):
+    ensure_codec(spark)
+    times = spark.sparkContext.accumulator(0)
+
+    @F.udf(DECODED_TYPE)
+    def decoded(content):
+        times.add(1)
+        return (1, 1, bytes(content), None) if len(content) == 3 else (None, None, None, "no picture")
+
+    monkeypatch.setattr(ops, "decode", lambda files: files.withColumn("decoded", decoded("content")))
+    files = spark.createDataFrame([(f"{IMAGE_DIR}/{i}.jpg", bytearray(3 + i // 6)) for i in range(8)], "path string, content binary")
+    catalog = spark.createDataFrame([(i, f"{i}.jpg") for i in range(8)], "ProductId long, Image string")
+    assert idx.build_index(spark, catalog, files, Hist64Encoder(), str(tmp_path / "index")).count() == 6
+    assert spark.read.parquet(str(tmp_path / "index_quarantine")).count() == 2
+    assert times.value == 8
+
+
 def test_index_paths_follow_listing_rules(spark, sf001):
     index = jobs.build_image_index(spark, sf001)
     paths = [r.path for r in index.select("path").collect()]

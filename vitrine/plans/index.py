@@ -18,7 +18,7 @@ from vitrine.functions.columns import IMAGE_DIR, image_name, strip_file_scheme,
 from vitrine.operators import images as img
 from vitrine.sources.archives import extract_members
 from vitrine.sources.tables import read_table
-from vitrine.storage import checkpointed, read_or_empty, scratch_dir, write_table
+from vitrine.storage import checkpointed, read_or_empty, scratch_dir, stored, write_table
 
 INDEX_COLUMNS = ["path", "embedding", "image_b64", "encoder_id"]
 INDEX_SCHEMA = T.StructType(
@@ -77,13 +77,14 @@ def build_index(
     """
     quarantine_path = quarantine_path or output_path.rstrip("/") + "_quarantine"
     candidates = indexable_files(catalog, files, image_dir)
-    decoded = img.decode(candidates)
-    ok = F.col("decoded.error").isNull()
-    write_table(decoded.where(~ok).select("path", F.col("decoded.error").alias("reason")), quarantine_path)
-    index = img.embed_decoded(decoded.where(ok), encoder).select(
-        "path", "embedding", img.jpeg_payload().alias("image_b64"), "encoder_id"
+    reason = F.col("decoded.error")
+    payload = F.when(reason.isNull(), img.jpeg_payload())
+    # Stored before it is split, so that every file is decoded once.
+    done = stored(
+        img.embed_decoded(img.decode(candidates), encoder).select("path", "embedding", payload.alias("image_b64"), "encoder_id", reason.alias("reason"))
     )
-    write_table(index, output_path)
+    write_table(done.where("reason is not null").select("path", "reason"), quarantine_path)
+    write_table(done.where("reason is null").select(*INDEX_COLUMNS), output_path)
     built = spark.read.schema(INDEX_SCHEMA).parquet(output_path)
     check_alignment(built)
     return built
