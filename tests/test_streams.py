@@ -12,6 +12,7 @@ from vitrine.operators.requests import first_deliveries
 from vitrine.operators.stock import dedupe_status_rows
 from vitrine.plans import details as det
 from vitrine.plans.index import index_for_tables
+from vitrine.plans.streams import stream_answer_search_requests
 from vitrine.sources.tables import SCHEMAS, read_table
 from vitrine.streaming import jobs
 
@@ -104,3 +105,14 @@ def test_answer_requests_restart(spark, tmp_path, sf0001):
     g = got.select("request_id", "images", "error").collect()
     assert len({r.request_id for r in g}) == len(g)
     assert rows_key(g) == rows_key(want.select("request_id", "images", "error").collect())
+
+
+def test_tables_stream_as_one_file_or_a_folder(spark, tmp_path, sf0001):
+    """A table kept as a folder of part files is answered like the same table in one file."""
+    folders = str(tmp_path / "folders")
+    for name in ("search_requests", "fashion", "product_status", "image_files"):
+        read_table(spark, sf0001, name).repartition(3).write.parquet(os.path.join(folders, f"{name}.parquet"))
+    got = stream_answer_search_requests(spark, folders).collect()
+    want = stream_answer_search_requests(spark, sf0001).collect()
+    assert len(want) > 0
+    assert rows_key(got) == rows_key(want)

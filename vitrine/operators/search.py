@@ -59,8 +59,7 @@ def embed_requests(requests: DataFrame, encoder: Encoder, threshold: int = IMAGE
 
     'none' for null text, 'image' for text longer than ``threshold`` characters (strict
     base64 of a picture), 'text' otherwise. A failed decode leaves the embedding null and
-    says why in ``error``. One projection handles all three kinds, so the request log is
-    de-duplicated and scanned once.
+    says why in ``error``.
     """
     reqs = first_deliveries(requests).select("request_id", "text", F.lit(None).cast("string").alias("modality"))
     return embed_declared(reqs, encoder, threshold)
@@ -73,20 +72,34 @@ def embed_declared(requests: DataFrame, encoder: Encoder, threshold: int = IMAGE
     """
     ensure_codec(requests.sparkSession)
     modality = F.coalesce(F.when(F.col("text").isNull(), "none"), "modality", route("text", threshold))
-    staged = requests.select("request_id", "text", "modality").withColumn("modality", modality).withColumn(
-        "bytes", F.when(F.col("modality") == "image", decode_base64("text"))
-    ).withColumn("decoded", F.when(F.col("bytes").isNotNull(), F.call_function(DECODE_FN, F.col("bytes"))))
-    error = (
-        F.when(F.col("modality") == "none", F.lit("null text"))
-        .when((F.col("modality") == "image") & F.col("bytes").isNull(), F.lit("invalid base64"))
-        .when(F.col("modality") == "image", F.col("decoded.error"))
+    staged = requests.select("request_id", "text", modality.alias("modality"))
+    kind, error = F.col("modality"), F.col("error")
+    # Most requests are texts. Only pictures need the codec and pass through Python.
+    texts = staged.where(kind != "image").select(
+        "request_id", "modality", F.when(kind == "text", text_vectors(encoder, F.col("text"))).alias("embedding"),
+        F.when(kind == "none", F.lit("null text")).alias("error"),
     )
-    staged = staged.withColumn("error", error)
-    ok_image = (F.col("modality") == "image") & F.col("error").isNull()
-    rgb = F.when(ok_image, F.col("decoded.rgb"))
-    image_vec = image_vectors(encoder, F.col("decoded.width"), F.col("decoded.height"), rgb)
-    embedding = F.when(F.col("modality") == "text", text_vectors(encoder, F.col("text"))).when(ok_image, image_vec)
-    return staged.select("request_id", "modality", embedding.alias("embedding"), "error")
+    pictures = staged.where(kind == "image").withColumn("bytes", decode_base64("text")).withColumn(
+        "decoded", F.when(F.col("bytes").isNotNull(), F.call_function(DECODE_FN, F.col("bytes")))
+    ).withColumn("error", F.when(F.col("bytes").isNull(), F.lit("invalid base64")).otherwise(F.col("decoded.error")))
+    vector = image_vectors(encoder, F.col("decoded.width"), F.col("decoded.height"), F.when(error.isNull(), F.col("decoded.rgb")))
+    pictures = pictures.select("request_id", "modality", F.when(error.isNull(), vector).alias("embedding"), "error")
+    return texts.unionByName(pictures)
+
+
+def stored_vectors(requests: DataFrame, encoder: Encoder) -> DataFrame:
+    """:func:`embed_requests` as a stored table, with the ``qid`` of each vector.
+
+    Later steps tell vectors apart by this short id and need not read them again.
+    """
+    return stored(with_vector_ids(embed_requests(requests, encoder)))
+
+
+def with_vector_ids(request_vectors: DataFrame) -> DataFrame:
+    """Adds ``qid``: the same for equal vectors, null for requests without one."""
+    usable = F.col("error").isNull() & F.col("embedding").isNotNull()
+    same = F.concat_ws(":", F.xxhash64("embedding"), F.xxhash64("embedding", F.lit(1)))
+    return request_vectors.withColumn("qid", F.when(usable, same))
 
 
 def check_encoder(index: DataFrame, encoder_id: str) -> None:
@@ -103,9 +116,8 @@ def search_vectors(request_vectors: DataFrame, index: DataFrame, k: int = 3) ->
     distinct one is searched once. Requests without a vector have a null ``qid``.
     ``request_vectors`` are read several times and should be a stored table.
     """
-    usable = F.col("error").isNull() & F.col("embedding").isNotNull()
-    same = F.concat_ws(":", F.xxhash64("embedding"), F.xxhash64("embedding", F.lit(1)))
-    keyed = request_vectors.select("request_id", "error", F.when(usable, same).alias("qid"), F.col("embedding").alias("vec"))
+    known = request_vectors if "qid" in request_vectors.columns else with_vector_ids(request_vectors)
+    keyed = known.select("request_id", "error", "qid", F.col("embedding").alias("vec"))
     distinct = keyed.where(F.col("qid").isNotNull()).groupBy("qid").agg(F.first("vec").alias("vec"))
     items = index.select(F.col("path").alias("hid"), F.col("embedding").alias("vec"))
     hits = checkpointed(nearest(distinct, items, k).select("qid", F.col("hit_rank").cast("int"), F.col("hid").alias("path"), "score"))
@@ -276,11 +288,11 @@ def top_k(index: DataFrame, vector: list[float], k: int = 3) -> DataFrame:
 def search_images(requests: DataFrame, index: DataFrame, encoder: Encoder, k: int = 3) -> DataFrame:
     """Ranked image names and payloads per request."""
     check_encoder(index, encoder.encoder_id)
-    return search_payloads(stored(embed_requests(requests, encoder)), index, k)
+    return search_payloads(stored_vectors(requests, encoder), index, k)
 
 
 def search_products(requests: DataFrame, index: DataFrame, details: DataFrame, encoder: Encoder, k: int = 3,
                     info: str = "all") -> DataFrame:
     """Route, embed, search and enrich every request; one JSON response per request id."""
     check_encoder(index, encoder.encoder_id)
-    return answer_requests(stored(embed_requests(requests, encoder)), index, details, k, info)
+    return answer_requests(stored_vectors(requests, encoder), index, details, k, info)

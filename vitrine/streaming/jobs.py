@@ -25,28 +25,27 @@ from vitrine.encoders import Encoder
 from vitrine.functions.columns import IMAGE_DIR, strip_file_scheme, top_level_jpg
 from vitrine.operators import images as img
 from vitrine.operators.requests import REQUEST_COLUMNS, first_deliveries
-from vitrine.operators.search import embed_requests, hand_out, responses, search_vectors
+from vitrine.operators.search import hand_out, responses, search_vectors, stored_vectors
 from vitrine.operators.stock import STATUS_FIELDS, dedupe_status_rows
 from vitrine.plans.details import DETAILS_SCHEMA, build_product_details
-from vitrine.sources.tables import PRODUCT_STATUS, SCHEMAS, SEARCH_REQUESTS
-from vitrine.storage import stored
+from vitrine.sources.tables import PRODUCT_STATUS, SCHEMAS, SEARCH_REQUESTS, table_path
 from vitrine.streaming.store import BatchLog
 
 
-def read_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files landing in ``folder`` as a stream with a declared schema."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stored table file read as a stream source (its folder, filtered to that file)."""
-    return read_stream(spark, tables_dir, SCHEMAS[name], f"{name}.parquet", max_files_per_trigger)
+    """A stored table read as a stream source, be it one file or a folder of part files.
+
+    A stream takes a plain path for a folder; a pattern may name either.
+    """
+    return read_stream(spark, f"{table_path(tables_dir, name)[:-1]}[t]", SCHEMAS[name], max_files_per_trigger)
 
 
 def _run(stream: DataFrame, fn, checkpoint: str, output_mode: str = "append") -> None:
@@ -221,7 +220,7 @@ def run_answer_search_requests(stream: DataFrame, index: DataFrame, details: Dat
     def fn(batch: DataFrame, batch_id: int) -> None:
         firsts = first_deliveries(batch).checkpoint()
         seen = answered.seen_keys(firsts, "request_id", batch_id)
-        vectors = stored(embed_requests(firsts.join(seen, "request_id", "left_anti"), encoder))
+        vectors = stored_vectors(firsts.join(seen, "request_id", "left_anti"), encoder)
         asked, hits = search_vectors(vectors, index, k)
         # Later batches may answer the same vector from a newer index.
         own = F.concat(F.lit(f"{batch_id}/"), "qid")
